@@ -1,0 +1,21 @@
+"""Join helpers: broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables (parameter list, toxicity factors, converter, site list) are small;
+# above this many rows a side is left to the planner and adaptive execution instead.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast join for ``df`` when it holds at most ``max_rows`` rows.
+
+    The row count is measured (a cheap job on a reference table), so the hint is
+    never given to a side that grew with the data; a larger side keeps the
+    shuffle join that adaptive execution may still convert at run time.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
