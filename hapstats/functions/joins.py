@@ -10,12 +10,27 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast join for ``df`` when it holds at most ``max_rows`` rows.
+def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several (small) tables, measured in one Spark job."""
+    if not frames:
+        return {}
+    tagged = [df.select(F.lit(name).alias("t")) for name, df in frames.items()]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    counts = {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: counts.get(name, 0) for name in frames}
+
+
+def broadcast_checked(df: DataFrame, n_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` when its measured row count is within ``max_rows``.
 
-    The row count is measured (a cheap job on a reference table), so the hint is
-    never given to a side that grew with the data; a larger side keeps the
-    shuffle join that adaptive execution may still convert at run time.
+    A larger side keeps the shuffle join, which adaptive execution may still
+    convert at run time from the measured shuffle size.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n_rows <= max_rows else df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Count ``df`` (a cheap job on a reference table) and hint a broadcast if it is small."""
+    return broadcast_checked(df, df.count(), max_rows)

@@ -16,15 +16,22 @@ PARAMETER_RISK_COLUMNS = (
 STATS_KEYS = ("parameter", "yr")
 
 
-def parameter_list(annual: DataFrame, param_codes: DataFrame) -> DataFrame:
-    """Measured pollutants valid in the parameter code list, with CAS number and units."""
-    codes = param_codes.where(F.col("still_valid") == "YES").select(
+def valid_parameters(param_codes: DataFrame) -> DataFrame:
+    """Parameter codes still valid, with CAS number and standard units."""
+    return param_codes.where(F.col("still_valid") == "YES").select(
         "parameter", "parameter_code", "cas_number", "standard_units"
     )
-    return (
-        annual.select("parameter", "parameter_code")
-        .distinct()
-        .join(codes, ["parameter", "parameter_code"], "inner")
+
+
+def measured_pairs(annual: DataFrame) -> DataFrame:
+    """Distinct (parameter, parameter_code) pairs of the annual means."""
+    return annual.select("parameter", "parameter_code").distinct()
+
+
+def parameter_list(annual: DataFrame, param_codes: DataFrame) -> DataFrame:
+    """Measured pollutants valid in the parameter code list, with CAS number and units."""
+    return measured_pairs(annual).join(
+        valid_parameters(param_codes), ["parameter", "parameter_code"], "inner"
     )
 
 

@@ -13,7 +13,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hapstats.functions.joins import broadcast_if_small
+from hapstats.functions.joins import broadcast_checked, row_counts
+from hapstats.functions.materialize import reuse
 from hapstats.operators import daily, risk, rollup, sites
 from hapstats.sources.tables import Tables, load_tables
 
@@ -21,8 +22,19 @@ from hapstats.sources.tables import Tables, load_tables
 class ToxicsChain:
     """Derived tables of one set of landed tables, each built on first use."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, materialize: bool = True):
         self.tables = tables
+        self.materialize = materialize
+
+    @cached_property
+    def reference_counts(self) -> dict[str, int]:
+        """Row counts of the four reference tables, measured in one job."""
+        names = ("ppbc_species", "param_codes", "tox_factors", "monitor_sites")
+        return row_counts({n: self.tables[n] for n in names})
+
+    def _small(self, name: str):
+        """A reference table, broadcast-hinted when its measured size allows."""
+        return broadcast_checked(self.tables[name], self.reference_counts[name])
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "ToxicsChain":
@@ -48,7 +60,7 @@ class ToxicsChain:
 
     @cached_property
     def ppbc_converter(self) -> DataFrame:
-        return broadcast_if_small(self.tables.ppbc_species)
+        return self._small("ppbc_species")
 
     @cached_property
     def daily_tidy(self) -> DataFrame:
@@ -68,15 +80,23 @@ class ToxicsChain:
         return rollup.annual_method(self.quarter_tidy)
 
     # --- toxicity and risk -------------------------------------------------------
+    @cached_property
+    def parameter_factors(self) -> DataFrame:
+        """Risk factors of every valid parameter code (reference tables only)."""
+        params = risk.valid_parameters(self._small("param_codes"))
+        factors = risk.parameter_risk(params, self._small("tox_factors"))
+        bound = self.reference_counts["param_codes"] * max(1, self.reference_counts["tox_factors"])
+        return broadcast_checked(factors, bound)
+
     @cached_property
     def parameter_list(self) -> DataFrame:
-        codes = broadcast_if_small(self.tables.param_codes)
-        return risk.parameter_list(self.annual_method, codes)
+        return risk.parameter_list(self.annual_method, self._small("param_codes"))
 
     @cached_property
     def parameter_risk(self) -> DataFrame:
-        tox = broadcast_if_small(self.tables.tox_factors)
-        return risk.parameter_risk(self.parameter_list, tox)
+        """Factors of the measured valid pollutants (measured pairs select the factor rows)."""
+        pairs = risk.measured_pairs(self.annual_method)
+        return self.parameter_factors.join(pairs, ["parameter", "parameter_code"], "left_semi")
 
     @cached_property
     def carcinogens(self) -> DataFrame:
@@ -84,7 +104,14 @@ class ToxicsChain:
 
     @cached_property
     def annual_risk(self) -> DataFrame:
-        return risk.annual_risk(self.annual_method, self.parameter_risk)
+        """Annual risk rows, materialized once when a checkpoint folder is configured.
+
+        Every annual row's pollutant is measured by definition, so joining the
+        factors of all valid codes gives the same rows as joining the measured
+        list, without a second pass over the annual chain.
+        """
+        df = risk.annual_risk(self.annual_method, self.parameter_factors)
+        return reuse(df) if self.materialize else df
 
     @cached_property
     def annual_risk_stats(self) -> DataFrame:
@@ -93,7 +120,7 @@ class ToxicsChain:
     # --- sites and trends --------------------------------------------------------
     @cached_property
     def site_list(self) -> DataFrame:
-        return sites.site_list(self.annual_risk, broadcast_if_small(self.tables.monitor_sites))
+        return sites.site_list(self.annual_risk, self._small("monitor_sites"))
 
     @cached_property
     def trend_count(self) -> DataFrame:

@@ -7,8 +7,6 @@ job writes output.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,23 +55,37 @@ def site_code(prefix: str = "") -> F.Column:
     )
 
 
-@dataclass
 class Tables:
-    """The six landed tables as DataFrames, keyed by table name."""
+    """The landed tables as DataFrames, keyed by table name.
+
+    A table is opened (schema read and column check) only when a job first uses
+    it, so a query over the samples never touches the annual summary files.
+    """
+
+    def __init__(self, frames: dict[str, DataFrame] | None = None, loader=None):
+        self._frames = dict(frames or {})
+        self._loader = loader
 
-    frames: dict[str, DataFrame] = field(default_factory=dict)
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._loader is None:
+                raise KeyError(name)
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        frames = self.__dict__.get("frames", {})
-        if name in frames:
-            return frames[name]
-        raise AttributeError(name)
+        if name.startswith("_"):
+            raise AttributeError(name)
+        try:
+            return self[name]
+        except KeyError as exc:
+            raise AttributeError(name) from exc
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy with one table replaced (e.g. samples from another source)."""
-        frames = dict(self.frames)
+        frames = dict(self._frames)
         frames[name] = require_columns(df, name) if name in REQUIRED_COLUMNS else df
-        return Tables(frames)
+        return Tables(frames, self._loader)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,7 +94,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(df, name) if name in REQUIRED_COLUMNS else df
 
 
-def load_tables(spark: SparkSession, data_dir: str, names=None) -> Tables:
-    """Lazily read the named landed tables (all six by default) from ``data_dir``."""
-    names = tuple(REQUIRED_COLUMNS) if names is None else tuple(names)
-    return Tables({n: read_table(spark, data_dir, n) for n in names})
+def load_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The landed tables of ``data_dir``, each opened on first use."""
+    return Tables(loader=lambda name: read_table(spark, data_dir, name))
