@@ -23,6 +23,7 @@ from hapstats.constants import (
     UG_UNITS,
 )
 from hapstats.functions.nulls import flag, strict_avg, strict_sum
+from hapstats.sources import storage
 from hapstats.sources.tables import site_code
 
 # Columns of a clean sample, in output order; a sample is identified by all of them.
@@ -194,3 +195,19 @@ def value_profiles(clean: DataFrame, daily: DataFrame) -> DataFrame:
     )
     return stacked.unionByName(units).distinct()
 
+
+
+def export_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
+    """Write a small result as one CSV file with a header, ``<folder>/<file_name>``.
+
+    The rows are gathered into one partition after their own shuffle, so the
+    upstream plan keeps its parallelism; only the final, small list is written
+    by one task.
+    """
+    spark = df.sparkSession
+    staging = f"{folder.rstrip('/')}/_{file_name}"
+    df.repartition(1).write.mode("errorifexists").option("header", True).csv(staging)
+    parts = storage.glob(spark, f"{staging}/part-*")
+    target = f"{folder.rstrip('/')}/{file_name}"
+    storage.rename(spark, parts[0], target)
+    return target

@@ -26,6 +26,11 @@ class ToxicsChain:
         self.tables = tables
         self.materialize = materialize
 
+    def use(self, name: str, df: DataFrame) -> "ToxicsChain":
+        """Take ``df`` as table ``name`` (e.g. a stored copy), so later tables read it."""
+        self.__dict__[name] = df
+        return self
+
     @cached_property
     def reference_counts(self) -> dict[str, int]:
         """Row counts of the four reference tables, measured in one job."""

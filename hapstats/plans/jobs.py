@@ -15,7 +15,7 @@ from hapstats.constants import (
     DEFAULT_SPECIES,
     DEFAULT_YEAR,
 )
-from hapstats.operators import daily, risk, rollup
+from hapstats.operators import daily, quality, risk, rollup, summaries
 from hapstats.plans import serving
 from hapstats.plans.chain import ToxicsChain
 
@@ -229,3 +229,37 @@ def trend_site_map(spark, data_dir, pollutant=DEFAULT_POLLUTANT) -> DataFrame:
 
 def trend_top5_all_pollutants(spark, data_dir) -> DataFrame:
     return serving.trend_top5_all_pollutants(_chain(spark, data_dir))
+
+
+# --- annual summaries and data quality -------------------------------------------------
+
+
+def annual_summary_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.annual_summary_clean(_chain(spark, data_dir).tables.annual_summaries)
+
+
+def event_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.event_counts_by_year(annual_summary_clean(spark, data_dir))
+
+
+def required_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.required_day_counts(annual_summary_clean(spark, data_dir))
+
+
+def sample_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sample_revision_merge(_chain(spark, data_dir).tables.air_samples)
+
+
+def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = _chain(spark, data_dir)
+    return quality.sample_quarantine(chain.tables.air_samples, chain.ppbc_converter)
+
+
+def ppbc_species_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Species reported in ppb carbon; with ``out_dir``, also exported as one CSV file."""
+    species = daily.ppbc_species_list(_chain(spark, data_dir).daily_all)
+    if out_dir is None:
+        return species
+    path = daily.export_single_csv(species, out_dir, "ppbc_species.csv")
+    return spark.read.schema("parameter string, parameter_code string").option(
+        "header", True).csv(path)
