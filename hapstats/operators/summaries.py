@@ -48,6 +48,40 @@ def event_counts_by_year(clean_summaries: DataFrame) -> DataFrame:
     )
 
 
+# Event treatments of the agency's annual summary files, in the files' usual order.
+EVENT_TYPES = ("No Events", "Events Included", "Events Excluded", "Concurred Events Excluded")
+
+
+def annual_summary_all_treatments(annual_summaries: DataFrame) -> DataFrame:
+    """Distinct annual summary rows of annual files, whatever their event treatment."""
+    return (
+        annual_summaries.where(F.col("source_file").contains("annual"))
+        .withColumn("aqs_sitecode", site_code())
+        .select(*ANNUAL_SUMMARY_COLUMNS)
+        .distinct()
+    )
+
+
+def event_counts_all_treatments(annual_summaries: DataFrame) -> DataFrame:
+    """Rows per pollutant code and year for each of the four event treatments.
+
+    Shows what the accepted-treatment list keeps and drops; NULL where a
+    treatment has no rows for the code and year.
+    """
+    counted = (
+        annual_summary_all_treatments(annual_summaries)
+        .where(F.col("event_type").isin(*EVENT_TYPES))
+        .groupBy("parameter_code", "year")
+        .pivot("event_type", list(EVENT_TYPES))
+        .agg(F.count(F.lit(1)))
+    )
+    names = ("no_events", "events_included", "events_excluded", "concurred_events_excluded")
+    return counted.select(
+        "parameter_code", "year",
+        *[F.when(F.col(f"`{e}`") > 0, F.col(f"`{e}`")).alias(n) for e, n in zip(EVENT_TYPES, names)],
+    )
+
+
 def required_day_counts(clean_summaries: DataFrame) -> DataFrame:
     """Rows per pollutant, sub-daily duration and required-day count."""
     return (

@@ -263,3 +263,7 @@ def ppbc_species_list(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = daily.export_single_csv(species, out_dir, "ppbc_species.csv")
     return spark.read.schema("parameter string, parameter_code string").option(
         "header", True).csv(path)
+
+
+def event_counts_all_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.event_counts_all_treatments(_chain(spark, data_dir).tables.annual_summaries)
