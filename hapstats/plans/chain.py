@@ -46,6 +46,25 @@ class ToxicsChain:
         """Chain over the Parquet tables in ``data_dir``."""
         return cls(load_tables(spark, data_dir))
 
+    @classmethod
+    def from_published(cls, spark: SparkSession, data_dir: str, published_root: str) -> "ToxicsChain":
+        """Chain whose derived tables are those of the latest published run.
+
+        Served queries then read the stored tables (year-partitioned ones are
+        pruned by year filters) instead of recomputing from raw samples;
+        ``data_dir`` still provides the landed reference tables.
+        """
+        from hapstats.sinks.tables import latest_run
+
+        chain = cls(load_tables(spark, data_dir), materialize=False)
+        run = latest_run(spark, published_root)
+        if run is None:
+            raise FileNotFoundError(f"no committed run under {published_root}")
+        base = f"{published_root.rstrip('/')}/runs/{run}"
+        for name in PUBLISHED_TABLES:
+            chain.use(name, spark.read.parquet(f"{base}/{name}"))
+        return chain
+
     # --- samples to daily values -------------------------------------------------
     @cached_property
     def clean_samples(self) -> DataFrame:
