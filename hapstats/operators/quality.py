@@ -96,7 +96,8 @@ def sample_quarantine(air_samples: DataFrame, converter: DataFrame) -> DataFrame
     """Raw sample rows the chain drops or cannot convert, with the first failing reason.
 
     Of each group of rows equal on the clean-sample columns, the earliest arrival
-    (then smallest file name) is kept and the others are duplicates.  Groups are
+    (then smallest file name, then the other columns) is kept and the others are
+    duplicates.  Groups are
     resolved by an aggregate joined back on the group key, which adaptive
     execution can split when one group is very large.
     """
@@ -108,7 +109,10 @@ def sample_quarantine(air_samples: DataFrame, converter: DataFrame) -> DataFrame
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_clean", routed & measured)
     )
-    rank = F.struct("loaded_at", "source_file", "_rid")
+    # Earliest arrival, then smallest file name; rows still tied differ only outside
+    # the clean columns, and the remaining columns order them (missing values first).
+    rank = F.struct("loaded_at", "source_file", "date_of_last_change", "qualifier", "method",
+                    "latitude", "longitude", "_rid")
     keepers = (
         rows.where(F.col("_clean"))
         .groupBy(*CLEAN_COLUMNS)

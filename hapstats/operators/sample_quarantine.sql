@@ -9,7 +9,9 @@ WITH ranked AS (
                 a.parameter, a.date_local, a.time_local, a.sample_duration, a.method_code,
                 a.units_of_measure, a.detection_limit, a.sample_frequency, a.method_type,
                 a.sample_measurement
-            ORDER BY a.loaded_at, a.source_file) AS rn,
+            ORDER BY a.loaded_at, a.source_file, a.date_of_last_change NULLS FIRST,
+                a.qualifier NULLS FIRST, a.method NULLS FIRST, a.latitude NULLS FIRST,
+                a.longitude NULLS FIRST) AS rn,
         p.parameter IS NOT NULL AND p.MW IS NOT NULL AND coalesce(p.carbonCount <> 0, false)
             AS convertible
     FROM air_samples a
