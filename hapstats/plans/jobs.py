@@ -8,6 +8,7 @@ tables).  Results are lazy DataFrames; callers write or collect them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hapstats.constants import (
     DEFAULT_METHODS,
@@ -60,7 +61,8 @@ def annual_method(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parameter_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).parameter_list
+    """Valid measured pollutants, presented by name."""
+    return _chain(spark, data_dir).parameter_list.orderBy(F.asc_nulls_last("parameter"))
 
 
 def parameter_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,8 +102,8 @@ def _stats_table(stats: DataFrame) -> DataFrame:
 
 
 def risk_stats_table(chain: ToxicsChain, year=DEFAULT_YEAR) -> DataFrame:
-    """Rounded national statistics of the ranked pollutants of one year."""
-    return _stats_table(_ranked_stats(chain, year)).select(*_TABLE_COLUMNS)
+    """Rounded national statistics of the ranked pollutants of one year, by median risk."""
+    return _stats_table(_ranked_stats(chain, year)).orderBy("rank_ord").select(*_TABLE_COLUMNS)
 
 
 def risk_stats_page(chain: ToxicsChain, year=DEFAULT_YEAR, page: int = 2) -> DataFrame:
@@ -217,12 +217,12 @@ def _site_year_rows(chain: ToxicsChain, site, year) -> DataFrame:
 
 
 def site_risk(chain: ToxicsChain, site=None, year=DEFAULT_YEAR) -> DataFrame:
-    """Positive cancer risks of one site in one year, rounded to one decimal."""
+    """Positive cancer risks of one site in one year, rounded to one decimal, largest first."""
     return _site_year_rows(chain, site, year).where(F.col("cancerRisk") > 0).select(
         "parameter", "aqs_sitecode", "method_code", "cancer_URE",
         round_half_even("cancerRisk").alias("cancerRisk"),
         round_half_even("pctBelowMDL").alias("pct_below_mdl"),
-    )
+    ).orderBy(F.col("cancerRisk").desc(), "parameter", "method_code")
 
 
 def site_in_context(chain: ToxicsChain, site=None, year=DEFAULT_YEAR) -> DataFrame:
@@ -268,8 +268,8 @@ def site_risk_all_years(chain: ToxicsChain) -> DataFrame:
 
 
 def pollutant_choices(chain: ToxicsChain) -> DataFrame:
-    """Distinct carcinogen names offered for selection."""
-    return chain.carcinogens.select("parameter").distinct()
+    """Distinct carcinogen names offered for selection, in ascending order."""
+    return chain.carcinogens.select("parameter").distinct().orderBy(F.asc_nulls_last("parameter"))
 
 
 def year_choices(chain: ToxicsChain) -> DataFrame:
@@ -278,9 +278,10 @@ def year_choices(chain: ToxicsChain) -> DataFrame:
 
 
 def method_choices(chain: ToxicsChain, pollutant=DEFAULT_POLLUTANT) -> DataFrame:
-    """Method codes with a trend series for one pollutant."""
+    """Method codes with a trend series for one pollutant, in ascending order."""
     return (
         chain.trend_count.where(F.col("parameter") == pollutant).select("method_code").distinct()
+        .orderBy(F.asc_nulls_last("method_code"))
     )
 
 

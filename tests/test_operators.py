@@ -189,3 +189,14 @@ def test_trend_needs_five_years_spanning_five(spark):
     df = spark.createDataFrame(rows, "aqs_sitecode string, parameter string, method_code string, yr int")
     out = sites.trend_count(df).collect()
     assert [(r.aqs_sitecode, r["count"], r.trendLength) for r in out] == [("s1", 5, 5)]
+
+
+def test_presentation_orders(spark, sf01):
+    from hapstats.plans import jobs
+
+    names = [r.parameter for r in jobs.pollutant_choices(spark, sf01).collect()]
+    assert names == sorted(names)
+    table = [r.median_cancer_risk for r in jobs.risk_stats_table(spark, sf01).collect()]
+    assert table == sorted(table, reverse=True)
+    risks = [r.cancerRisk for r in jobs.site_risk(spark, sf01).collect()]
+    assert risks == sorted(risks, reverse=True)
