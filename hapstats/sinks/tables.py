@@ -123,11 +123,13 @@ class VersionedPartitions:
         storage.write_text(self.spark, f"{path}/_manifest.json", json.dumps({"partitions": partitions}))
         return path
 
-    def read(self, schema_like: DataFrame) -> DataFrame:
-        """Current rows: per partition, the rows of its latest version."""
+    def read(self, schema_like: DataFrame, parts=None) -> DataFrame:
+        """Current rows: per partition, the rows of its latest version (only ``parts`` if set)."""
+        wanted = None if parts is None else set(parts)
         by_version: dict[str, list] = {}
         for p, v in self._latest_by_partition().items():
-            by_version.setdefault(v, []).append(p)
+            if wanted is None or p in wanted:
+                by_version.setdefault(v, []).append(p)
         empty = schema_like.limit(0)
         frames = []
         for v, parts in sorted(by_version.items()):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hapstats.operators.daily import CLEAN_COLUMNS, DAILY_COLUMNS, clean_samples, daily_all
-from hapstats.plans.ingest import MONTH_COL, clean_samples_schema, sample_month
+from hapstats.plans.ingest import CLEAN_SAMPLES_DDL, MONTH_COL, sample_month
 from hapstats.sinks.tables import AppendOnlyTable, VersionedPartitions
 
 
@@ -52,7 +52,7 @@ class CleanSampleStore:
     def read(self, months=None) -> DataFrame:
         df = self.table.read(months)
         if df is None:
-            return self.spark.createDataFrame([], clean_samples_schema(self.spark))
+            return self.spark.createDataFrame([], CLEAN_SAMPLES_DDL)
         return df.select(*CLEAN_COLUMNS)
 
 

@@ -52,3 +52,15 @@ def test_event_counts_are_null_where_no_rows(spark):
     df = spark.createDataFrame(rows, schema).drop("aqs_sitecode")
     out = summaries.event_counts_by_year(summaries.annual_summary_clean(df)).collect()
     assert [(r.events_included, r.no_events) for r in out] == [(None, 1)]
+
+
+def test_revision_upsert_table_equals_one_merge(spark, odd_dir, scratch):
+    from hapstats.plans.merge import RevisionTable
+
+    raw = _samples(spark, odd_dir)
+    first, second = raw.randomSplit([0.4, 0.6], seed=11)
+    table = RevisionTable(spark, scratch)
+    table.upsert(first)
+    table.upsert(second)
+    table.upsert(first)
+    assert rows_equal(spark_rows(table.read()), spark_rows(quality.sample_revision_merge(raw)))
