@@ -27,8 +27,10 @@ def log_boxstats(values: DataFrame, keys, value_col: str) -> DataFrame:
     ).select(
         *keys, "n",
         F.col("q")[0].alias("lq1"), F.col("q")[1].alias("lmed"), F.col("q")[2].alias("lq3"),
-    ).withColumn("lo", F.col("lq1") - 1.5 * (F.col("lq3") - F.col("lq1"))) \
-     .withColumn("hi", F.col("lq3") + 1.5 * (F.col("lq3") - F.col("lq1")))
+    ).withColumns({
+        "lo": F.col("lq1") - 1.5 * (F.col("lq3") - F.col("lq1")),
+        "hi": F.col("lq3") + 1.5 * (F.col("lq3") - F.col("lq1")),
+    })
     v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
     fenced = logs.join(quart, keys, "inner").groupBy(*keys, "n", "lq1", "lmed", "lq3").agg(
         F.min(F.when(v >= lo, v)).alias("lw"),

@@ -153,10 +153,12 @@ def daily_tidy(daily: DataFrame, converter: DataFrame) -> DataFrame:
     return (
         daily.withColumnRenamed("units_of_measure", "raw_units")
         .join(conv, ["parameter", "parameter_code"], "left")
-        .withColumn("belowMDLday", flag(F.col("avg") < F.col("avgMDL")))
-        .withColumn("concentration", concentration_ug())
-        .withColumn("yr_qtr", year_quarter(F.col("date_local")))
-        .withColumn("yr", F.year("date_local"))
+        .withColumns({
+            "belowMDLday": flag(F.col("avg") < F.col("avgMDL")),
+            "concentration": concentration_ug(),
+            "yr_qtr": year_quarter(F.col("date_local")),
+            "yr": F.year("date_local"),
+        })
         .select(*DAILY_TIDY_COLUMNS)
     )
 

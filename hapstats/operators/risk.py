@@ -57,10 +57,14 @@ def parameter_risk(params: DataFrame, tox_factors: DataFrame) -> DataFrame:
             F.col("x1_mg_m3").alias("cancer_URE"),
             (F.col("mg_m3") * 1000).alias("hazard_ug"),
         )
-        .withColumn("cancer_URE", _override("cancer_URE", 0))
-        .withColumn("hazard_ug", _override("hazard_ug", 1))
-        .withColumn("carcinogen", F.when(ure == 0, F.lit(0)).when(ure != 0, F.lit(1)))
-        .withColumn("hazard", F.when(F.col("hazard_ug").isNull(), F.lit(0)).otherwise(F.lit(1)))
+        .withColumns({
+            "cancer_URE": _override("cancer_URE", 0),
+            "hazard_ug": _override("hazard_ug", 1),
+        })
+        .withColumns({
+            "carcinogen": F.when(ure == 0, F.lit(0)).when(ure != 0, F.lit(1)),
+            "hazard": F.when(F.col("hazard_ug").isNull(), F.lit(0)).otherwise(F.lit(1)),
+        })
         .select(*PARAMETER_RISK_COLUMNS)
     )
 
@@ -79,11 +83,12 @@ def annual_risk(annual: DataFrame, risk: DataFrame) -> DataFrame:
     yr_avg = F.col("yr_avg")
     return (
         annual.join(factors, ["parameter", "parameter_code"], "left")
-        .withColumn(
-            "cancerRisk",
-            F.when(F.col("carcinogen") != 0, F.lit(1000000.0) * yr_avg * F.col("cancer_URE")),
-        )
-        .withColumn("hazard", F.when(F.col("hazard_ug") != 0, yr_avg / F.col("hazard_ug")))
+        .withColumns({
+            "cancerRisk": F.when(
+                F.col("carcinogen") != 0, F.lit(1000000.0) * yr_avg * F.col("cancer_URE")
+            ),
+            "hazard": F.when(F.col("hazard_ug") != 0, yr_avg / F.col("hazard_ug")),
+        })
         .select(*annual.columns, *ANNUAL_RISK_ADDED, "cancerRisk", "hazard")
     )
 

@@ -33,8 +33,10 @@ def quarter_tidy(daily_tidy: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("countQtr"),
             strict_sum("belowMDLday").cast("bigint").alias("countBelowMDL"),
         )
-        .withColumn("pctBelowMDL", 100 * F.col("countBelowMDL") / F.col("countQtr"))
-        .withColumn("complete", (F.col("countQtr") >= MIN_DAYS_PER_QUARTER).cast("int"))
+        .withColumns({
+            "pctBelowMDL": 100 * F.col("countBelowMDL") / F.col("countQtr"),
+            "complete": (F.col("countQtr") >= MIN_DAYS_PER_QUARTER).cast("int"),
+        })
     )
 
 
@@ -52,9 +54,11 @@ def _complete_years(grouped, mean_col: str, mdl_col: str, days_col: str, below_c
             strict_sum(below_col).alias("yrCountBelowMDL"),
             F.count(F.lit(1)).alias("countQtr"),
         )
-        .withColumn("yrCount", F.col("countYr"))
-        .withColumn("pctBelowMDL", 100 * F.col("yrCountBelowMDL") / F.col("yrCount"))
-        .withColumn("yrComplete", (F.col("countQtr") >= MIN_QUARTERS_PER_YEAR).cast("int"))
+        .withColumns({
+            "yrCount": F.col("countYr"),
+            "pctBelowMDL": 100 * F.col("yrCountBelowMDL") / F.col("countYr"),
+            "yrComplete": (F.col("countQtr") >= MIN_QUARTERS_PER_YEAR).cast("int"),
+        })
         .where(F.col("yrComplete") == 1)
     )
 

@@ -40,8 +40,10 @@ def trend_data(trends: DataFrame, risk: DataFrame) -> DataFrame:
     return (
         trends.join(risk, list(TREND_KEYS), "inner")
         .select(*trends.columns, *risk_cols)
-        .withColumn("MDL_type", pct_bin("pctBelowMDL", MDL_TYPE_LABELS, capped=False))
-        .withColumn("MDL_type_ord", pct_bin_ord("pctBelowMDL", capped=False))
+        .withColumns({
+            "MDL_type": pct_bin("pctBelowMDL", MDL_TYPE_LABELS, capped=False),
+            "MDL_type_ord": pct_bin_ord("pctBelowMDL", capped=False),
+        })
     )
 
 

@@ -37,32 +37,71 @@ class AppendOnlyTable:
     """Batches of distinct rows, each a committed folder ``batch=NNNNNN`` under ``root``.
 
     Rows are partitioned by ``part_col``; an append reads back only the
-    partitions its rows fall in to drop rows already stored.
+    partitions its rows fall in to drop rows already stored.  Every
+    ``compact_every`` batches the stored rows are rewritten into one base folder
+    ``base=NNNNNN`` (covering batches up to that number), so readers list a
+    bounded number of folders; superseded folders are left in place.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key_columns, part_col: str):
+    def __init__(self, spark: SparkSession, root: str, key_columns, part_col: str,
+                 compact_every: int = 24):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key_columns = list(key_columns)
         self.part_col = part_col
+        self.compact_every = compact_every
 
-    def _batches(self) -> list[str]:
-        return [n for n in storage.list_names(self.spark, self.root, dirs=True) if n.startswith("batch=")]
+    def _names(self, prefix: str) -> list[str]:
+        return [n for n in storage.list_names(self.spark, self.root, dirs=True) if n.startswith(prefix)]
+
+    def _committed(self, prefix: str) -> list[str]:
+        return sorted(p.rsplit("/", 1)[0]
+                      for p in storage.glob(self.spark, f"{self.root}/{prefix}*/_SUCCESS"))
+
+    @staticmethod
+    def _number(path: str) -> int:
+        return int(path.rsplit("=", 1)[1])
+
+    def _current(self) -> tuple[str | None, list[str]]:
+        """Latest committed base folder and the committed batch folders after it."""
+        bases = self._committed("base=")
+        base = bases[-1] if bases else None
+        covered = self._number(base) if base else 0
+        batches = [p for p in self._committed("batch=") if self._number(p) > covered]
+        return base, batches
 
     def committed_paths(self) -> list[str]:
-        """Batch folders whose write completed (one listing call)."""
-        return [p.rsplit("/", 1)[0] for p in storage.glob(self.spark, f"{self.root}/batch=*/_SUCCESS")]
+        base, batches = self._current()
+        return ([base] if base else []) + batches
 
     def read(self, parts=None) -> DataFrame | None:
-        """All committed rows (only the given partition values when ``parts`` is set)."""
-        paths = self.committed_paths()
-        if not paths:
+        """All stored rows (only the given partition values when ``parts`` is set)."""
+        base, batches = self._current()
+        frames = []
+        if base:
+            frames.append(self.spark.read.parquet(base))
+        if batches:
+            frames.append(self.spark.read.option("basePath", self.root).parquet(*batches)
+                          .drop("batch"))
+        if not frames:
             return None
-        df = self.spark.read.option("basePath", self.root).parquet(*paths).drop("batch")
+        df = reduce(DataFrame.unionByName, frames)
         if parts is not None:
             df = df.where(F.col(self.part_col).isin(list(parts)))
         return df
 
+    def compact(self) -> str | None:
+        """Rewrite the stored rows into one base folder covering every batch so far."""
+        base, batches = self._current()
+        if not batches:
+            return base
+        path = f"{self.root}/base={self._number(batches[-1]):06d}"
+        if storage.exists(self.spark, path):
+            # An earlier, interrupted compaction left this folder; retry after the next batch.
+            return base
+        self.read().write.mode("errorifexists").partitionBy(self.part_col).parquet(path)
+        return path
+
     def append(self, rows: DataFrame, parts=None) -> tuple[str | None, list]:
         """Store the rows not yet in the table; return the new folder and the partitions it holds.
 
@@ -81,13 +120,15 @@ class AppendOnlyTable:
             e = existing.select(*self.key_columns).alias("e")
             n = rows.alias("n")
             rows = n.join(e, _null_safe_key(n, e, self.key_columns), "left_anti")
-        path = f"{self.root}/batch={_next_index(self._batches(), 'batch='):06d}"
+        path = f"{self.root}/batch={_next_index(self._names('batch='), 'batch='):06d}"
         rows.write.mode("errorifexists").partitionBy(self.part_col).parquet(path)
         prefix = f"{self.part_col}="
         touched = [
             type(parts[0])(n[len(prefix):])
             for n in storage.list_names(self.spark, path, dirs=True) if n.startswith(prefix)
         ]
+        if self.compact_every and len(self._current()[1]) >= self.compact_every:
+            self.compact()
         return path, sorted(touched)
 
 

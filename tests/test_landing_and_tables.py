@@ -212,3 +212,14 @@ def test_clean_sample_stream_restarts_without_repeats(spark, scratch):
     assert rows_equal(spark_rows(stored.select(*expected.columns)), spark_rows(expected))
     assert daily_all(clean_samples(df)).count() == 8
     assert stored.where(F.col(MONTH_COL).isNull()).count() == 0
+
+
+def test_append_only_table_compacts_without_losing_or_repeating_rows(spark, scratch):
+    root = os.path.join(scratch, "c")
+    table = AppendOnlyTable(spark, root, ["k"], "p", compact_every=2)
+    for i in range(5):
+        table.append(spark.createDataFrame([(i, i % 2), (0, 0)], "k int, p int"))
+    assert sorted(r.k for r in table.read().collect()) == [0, 1, 2, 3, 4]
+    assert sorted(r.k for r in table.read([1]).collect()) == [1, 3]
+    assert any(n.startswith("base=") for n in os.listdir(root))
+    assert len(table.committed_paths()) <= 3
