@@ -46,12 +46,12 @@ def scratch(tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
+def sf0_001_dir() -> str:
     return str(data_root() / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sf01() -> str:
+def sf0_01_dir() -> str:
     return str(data_root() / "sf0.01")
 
 

@@ -25,10 +25,10 @@ def _within_rank(value, values, q):
     return xs[a - 1] <= value <= xs[b - 1]
 
 
-def test_approximate_median_is_within_one_percent_rank(spark, sf01):
-    groups = _groups(spark, sf01)
-    exact = {(r.parameter, r.yr): r for r in jobs.annual_risk_stats(spark, sf01).collect()}
-    approx = jobs.annual_risk_stats_approx(spark, sf01).collect()
+def test_approximate_median_is_within_one_percent_rank(spark, sf0_01_dir):
+    groups = _groups(spark, sf0_01_dir)
+    exact = {(r.parameter, r.yr): r for r in jobs.annual_risk_stats(spark, sf0_01_dir).collect()}
+    approx = jobs.annual_risk_stats_approx(spark, sf0_01_dir).collect()
     assert len(approx) == len(exact)
     for r in approx:
         e = exact[(r.parameter, r.yr)]
@@ -44,9 +44,9 @@ def test_approximate_median_is_within_one_percent_rank(spark, sf01):
             assert xs[a - 1] <= r.medRisk <= xs[b - 1]
 
 
-def test_approximate_quartiles_are_within_one_percent_rank(spark, sf01):
-    groups = _groups(spark, sf01)
-    out = jobs.risk_quantiles_approx(spark, sf01).collect()
+def test_approximate_quartiles_are_within_one_percent_rank(spark, sf0_01_dir):
+    groups = _groups(spark, sf0_01_dir)
+    out = jobs.risk_quantiles_approx(spark, sf0_01_dir).collect()
     non_empty = {k for k, rows in groups.items() if any(g.cancerRisk is not None for g in rows)}
     assert {(r.parameter, r.yr) for r in out} == non_empty
     for r in out:
@@ -56,9 +56,9 @@ def test_approximate_quartiles_are_within_one_percent_rank(spark, sf01):
             assert _within_rank(v, values, q)
 
 
-def test_approximate_distinct_sites_within_six_percent(spark, sf01):
-    groups = _groups(spark, sf01)
-    out = jobs.distinct_sites_approx(spark, sf01).collect()
+def test_approximate_distinct_sites_within_six_percent(spark, sf0_01_dir):
+    groups = _groups(spark, sf0_01_dir)
+    out = jobs.distinct_sites_approx(spark, sf0_01_dir).collect()
     assert len(out) == len(groups)
     for r in out:
         rows = groups[(r.parameter, r.yr)]

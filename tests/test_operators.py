@@ -191,12 +191,12 @@ def test_trend_needs_five_years_spanning_five(spark):
     assert [(r.aqs_sitecode, r["count"], r.trendLength) for r in out] == [("s1", 5, 5)]
 
 
-def test_presentation_orders(spark, sf01):
+def test_presentation_orders(spark, sf0_01_dir):
     from hapstats.plans import jobs
 
-    names = [r.parameter for r in jobs.pollutant_choices(spark, sf01).collect()]
+    names = [r.parameter for r in jobs.pollutant_choices(spark, sf0_01_dir).collect()]
     assert names == sorted(names)
-    table = [r.median_cancer_risk for r in jobs.risk_stats_table(spark, sf01).collect()]
+    table = [r.median_cancer_risk for r in jobs.risk_stats_table(spark, sf0_01_dir).collect()]
     assert table == sorted(table, reverse=True)
-    risks = [r.cancerRisk for r in jobs.site_risk(spark, sf01).collect()]
+    risks = [r.cancerRisk for r in jobs.site_risk(spark, sf0_01_dir).collect()]
     assert risks == sorted(risks, reverse=True)
