@@ -200,3 +200,10 @@ def test_presentation_orders(spark, sf0_01_dir):
     assert table == sorted(table, reverse=True)
     risks = [r.cancerRisk for r in jobs.site_risk(spark, sf0_01_dir).collect()]
     assert risks == sorted(risks, reverse=True)
+
+
+def test_command_line_runs_a_query(spark, sf0_001_dir, capsys):
+    from hapstats.__main__ import main
+
+    main(["query", "year_list", "--input", sf0_001_dir])
+    assert "yr" in capsys.readouterr().out
