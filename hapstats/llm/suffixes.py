@@ -175,8 +175,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
     found = docs.mapInArrow(_anchor_rows, f"doc_id {kind}, start int, seed long")
-    seeds = (found.groupBy("seed").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("origin"))
-             .filter("n > 1").select("seed", "origin"))
+    # Stored, so that the join below shuffles both sides anew and Spark can split the rows of a very common passage.
+    seeds = cut(found.groupBy("seed").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("origin"))
+                .filter("n > 1").select("seed", "origin"))
     starts = (found.join(seeds, "seed")
               .groupBy("doc_id").agg(F.collect_list(F.struct("start", (F.struct("doc_id", "start") == F.col("origin")).alias("first"))).alias("s"))
               .select("doc_id", F.col("s.start").alias("starts"), F.col("s.first").alias("firsts")))
