@@ -36,14 +36,15 @@ POLICIES = {
 }
 
 
-@F.arrow_udf(f"struct<{','.join(f'{name}:bigint' for name in FIELDS)}>")
-def _measured(texts: pa.Array) -> pa.Array:
-    values = measure(texts)
-    return pa.StructArray.from_arrays([pa.array(values[:, i].copy()) for i in range(len(FIELDS))], names=list(FIELDS))
+def measurements(text: str) -> Column:
+    """Struct of all measurements of a text column."""
+    @F.arrow_udf(f"struct<{','.join(f'{name}:bigint' for name in FIELDS)}>")
+    def measured(texts: pa.Array) -> pa.Array:
+        values = measure(texts)
+        return pa.StructArray.from_arrays([pa.array(values[:, i].copy()) for i in range(len(FIELDS))], names=list(FIELDS))
 
-
-# Keeps the optimizer from measuring a text once per use of its measurements.
-measurements = _measured.asNondeterministic()
+    # Nondeterministic keeps the optimizer from measuring a text once per use of its measurements.
+    return measured.asNondeterministic()(F.col(text))
 
 
 def rule_bit(name: str) -> int:
@@ -61,7 +62,7 @@ def passes(failures: Column, policy: str) -> Column:
 
 def quality_ledger(docs: DataFrame, text: str = "text", keep: str = "row") -> DataFrame:
     """One row per document: all its columns in the struct ``keep``, measurements, and ``failures``."""
-    measured = docs.select(F.struct("*").alias(keep), measurements(F.col(text)).alias("m")).select(keep, "m.*")
+    measured = docs.select(F.struct("*").alias(keep), measurements(text).alias("m")).select(keep, "m.*")
     bits = [F.when(F.expr(failed), F.lit(rule_bit(name)).cast("long")).otherwise(F.lit(0).cast("long"))
             for name, failed in RULES]
     return measured.withColumn("failures", reduce(lambda a, b: a.bitwiseOR(b), bits))
