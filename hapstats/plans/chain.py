@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hapstats.functions.joins import broadcast_checked, row_counts
 from hapstats.functions.materialize import reuse
 from hapstats.operators import daily, risk, rollup, sites
-from hapstats.sinks.tables import latest_run
+from hapstats.sinks.tables import PublishedRun
 from hapstats.sources.tables import Tables, load_tables
 
 
@@ -56,12 +56,9 @@ class ToxicsChain:
         ``data_dir`` still provides the landed reference tables.
         """
         chain = cls(load_tables(spark, data_dir), materialize=False)
-        run = latest_run(spark, published_root)
-        if run is None:
-            raise FileNotFoundError(f"no committed run under {published_root}")
-        base = f"{published_root.rstrip('/')}/runs/{run}"
+        run = PublishedRun(spark, published_root)
         for name in PUBLISHED_TABLES:
-            chain.use(name, spark.read.parquet(f"{base}/{name}"))
+            chain.use(name, run.read(name))
         return chain
 
     # --- samples to daily values -------------------------------------------------

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hapstats.operators import quality
-from hapstats.plans.ingest import MONTH_COL, sample_month
-from hapstats.sinks.tables import VersionedPartitions
+from hapstats.plans.ingest import sample_month
+from hapstats.sinks.tables import PartitionedTable
 
 REVISION_DDL = (
     "aqs_sitecode string, parameter_code string, poc int, date_local date, time_local string, "
     "sample_duration string, method_code string, parameter string, units_of_measure string, "
     "detection_limit double, sample_measurement double, date_of_last_change date, "
-    "loaded_at timestamp_ntz, ym int"
+    "loaded_at timestamp_ntz"
 )
 
 
@@ -26,20 +26,15 @@ class RevisionTable:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = VersionedPartitions(spark, root, MONTH_COL)
-        self._empty = spark.createDataFrame([], REVISION_DDL)
+        self.table = PartitionedTable(spark, root, REVISION_DDL, sample_month())
 
     def upsert(self, air_samples: DataFrame) -> list[int]:
         """Merge raw sample rows (sample files only) into the table; return the months."""
         incoming = quality.revision_rows(air_samples)
-        months = sorted(r[0] for r in incoming.select(sample_month()).distinct().collect())
-        if not months:
-            return []
-        stored = self.table.read(self._empty, months).drop(MONTH_COL)
-        merged = quality.latest_revisions(stored.unionByName(incoming))
-        self.table.write(merged.withColumn(MONTH_COL, sample_month()), months)
+        months = self.table.parts_of(incoming)
+        if months:
+            self.table.replace(quality.latest_revisions(self.table.read(months).unionByName(incoming)), months)
         return months
 
     def read(self) -> DataFrame:
-        return self.table.read(self._empty).select(*quality.REVISION_COLUMNS)
+        return self.table.read().select(*quality.REVISION_COLUMNS)

@@ -1,12 +1,8 @@
 """Restart-safe table layouts on plain Parquet folders, without deleting anything.
 
-* :class:`AppendOnlyTable` — rows arrive batch by batch; each batch is one new
-  folder, visible once Spark committed it, partitioned by sampling month.  An
-  append keeps only rows not yet present, so a replayed batch adds nothing.
-* :class:`VersionedPartitions` — partitions (years, months) are recomputed and
-  written as a new version with a manifest of the partitions it replaces; a
-  reader takes, per partition, the latest committed version.  A partition can
-  therefore change or become empty.
+* :class:`PartitionedTable` — partitions (months, quarters, years) that take new
+  rows batch by batch or are recomputed.  An append keeps only rows not yet
+  present, so a replayed batch adds nothing.
 * :func:`publish_run` / :func:`read_published` — a set of tables written under
   one run folder and committed together by a marker; readers see whole runs.
 """
@@ -15,168 +11,95 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import uuid
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hapstats.sources import storage
 
 
-def _next_index(names: list[str], prefix: str) -> int:
-    nums = [int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]
-    return max(nums, default=0) + 1
+PART = "part"
 
 
-def _null_safe_key(left: DataFrame, right: DataFrame, columns) -> F.Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+class PartitionedTable:
+    """A table in partitions that grow by appends or are replaced as a whole.
 
-
-class AppendOnlyTable:
-    """Batches of distinct rows, each a committed folder ``batch=NNNNNN`` under ``root``.
-
-    Rows are partitioned by ``part_col``; an append reads back only the
-    partitions its rows fall in to drop rows already stored.  Every
-    ``compact_every`` batches the stored rows are rewritten into one base folder
-    ``base=NNNNNN`` (covering batches up to that number), so readers list a
-    bounded number of folders; superseded folders are left in place.
+    ``part`` computes a row's partition number.  Every write is one new folder;
+    a small state file then names the folders that each partition consists of.
+    The newest state file is the table, so readers see whole writes only, and a
+    write that was stopped midway is never seen.  After ``compact_every`` appends to
+    a partition, the next one rewrites that partition alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key_columns, part_col: str,
-                 compact_every: int = 24):
+    def __init__(self, spark: SparkSession, root: str, schema, part: Column, compact_every: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key_columns = list(key_columns)
-        self.part_col = part_col
+        self.schema = schema
+        self.part = part
         self.compact_every = compact_every
-
-    def _names(self, prefix: str) -> list[str]:
-        return [n for n in storage.list_names(self.spark, self.root, dirs=True) if n.startswith(prefix)]
-
-    def _committed(self, prefix: str) -> list[str]:
-        return sorted(p.rsplit("/", 1)[0]
-                      for p in storage.glob(self.spark, f"{self.root}/{prefix}*/_SUCCESS"))
-
-    @staticmethod
-    def _number(path: str) -> int:
-        return int(path.rsplit("=", 1)[1])
-
-    def _current(self) -> tuple[str | None, list[str]]:
-        """Latest committed base folder and the committed batch folders after it."""
-        bases = self._committed("base=")
-        base = bases[-1] if bases else None
-        covered = self._number(base) if base else 0
-        batches = [p for p in self._committed("batch=") if self._number(p) > covered]
-        return base, batches
-
-    def committed_paths(self) -> list[str]:
-        base, batches = self._current()
-        return ([base] if base else []) + batches
-
-    def read(self, parts=None) -> DataFrame | None:
-        """All stored rows (only the given partition values when ``parts`` is set)."""
-        base, batches = self._current()
-        frames = []
-        if base:
-            frames.append(self.spark.read.parquet(base))
-        if batches:
-            frames.append(self.spark.read.option("basePath", self.root).parquet(*batches)
-                          .drop("batch"))
-        if not frames:
-            return None
-        df = reduce(DataFrame.unionByName, frames)
-        if parts is not None:
-            df = df.where(F.col(self.part_col).isin(list(parts)))
-        return df
-
-    def compact(self) -> str | None:
-        """Rewrite the stored rows into one base folder covering every batch so far."""
-        base, batches = self._current()
-        if not batches:
-            return base
-        path = f"{self.root}/base={self._number(batches[-1]):06d}"
-        if storage.exists(self.spark, path):
-            # An earlier, interrupted compaction left this folder; retry after the next batch.
-            return base
-        self.read().write.mode("errorifexists").partitionBy(self.part_col).parquet(path)
-        return path
-
-    def append(self, rows: DataFrame, parts=None) -> tuple[str | None, list]:
-        """Store the rows not yet in the table; return the new folder and the partitions it holds.
-
-        ``rows`` must hold ``key_columns`` and ``part_col`` (a function of the key);
-        ``parts``, when the caller knows them, are the partition values of ``rows``.
-        The new folder name is never reused, so an interrupted write (no
-        ``_SUCCESS``) is simply ignored by readers and by the next append.
+        self._number = -1
+        self._folders: dict[int, list[str]] = {}
+
+    def _state_file(self, number: int) -> str:
+        return f"{self.root}/_state/{number:08d}.json"
+
+    def folders(self) -> dict[int, list[str]]:
+        """Folders of each partition, from the newest state file."""
+        number = self._number
+        if number < 0:
+            names = storage.list_names(self.spark, f"{self.root}/_state", dirs=False)
+            number = max((int(n.split(".")[0]) for n in names if n.endswith(".json")), default=0)
+        while storage.exists(self.spark, self._state_file(number + 1)):
+            number += 1
+        if number != self._number:
+            text = storage.read_text(self.spark, self._state_file(number)) if number else "{}"
+            self._folders = {int(k): v for k, v in json.loads(text).items()}
+            self._number = number
+        return self._folders
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """Partitions that the rows fall in."""
+        return sorted(r[0] for r in rows.select(self.part).distinct().collect())
+
+    def read(self, parts=None) -> DataFrame:
+        """All rows, or those of the given partitions."""
+        folders = self.folders()
+        wanted = folders if parts is None else [p for p in parts if p in folders]
+        paths = [f"{self.root}/{f}/{PART}={p}" for p in sorted(wanted) for f in folders[p]]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, replaced) -> None:
+        folders = {p: f for p, f in self.folders().items() if p not in replaced}
+        name = f"write-{self._number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        # One partition's rows meet in few tasks, so that few files are written.
+        (rows.withColumn(PART, self.part).hint("rebalance", PART)
+         .write.partitionBy(PART).parquet(f"{self.root}/{name}"))
+        for entry in storage.list_names(self.spark, f"{self.root}/{name}", dirs=True):
+            if entry.startswith(f"{PART}="):
+                p = int(entry.split("=")[1])
+                folders[p] = [*folders.get(p, []), name]
+        storage.write_text(self.spark, self._state_file(self._number + 1), json.dumps(folders))
+
+    def append(self, rows: DataFrame, parts=None) -> list[int]:
+        """Store the rows that the table lacks; return the partitions of all given rows.
+
+        ``parts`` are those partitions or more, when the caller knows them.
         """
-        rows = rows.select(*self.key_columns, self.part_col).distinct()
-        if parts is None:
-            parts = sorted(r[0] for r in rows.select(self.part_col).distinct().collect())
-        if not parts:
-            return None, []
-        existing = self.read(parts)
-        if existing is not None:
-            e = existing.select(*self.key_columns).alias("e")
-            n = rows.alias("n")
-            rows = n.join(e, _null_safe_key(n, e, self.key_columns), "left_anti")
-        path = f"{self.root}/batch={_next_index(self._names('batch='), 'batch='):06d}"
-        rows.write.mode("errorifexists").partitionBy(self.part_col).parquet(path)
-        prefix = f"{self.part_col}="
-        touched = [
-            type(parts[0])(n[len(prefix):])
-            for n in storage.list_names(self.spark, path, dirs=True) if n.startswith(prefix)
-        ]
-        if self.compact_every and len(self._current()[1]) >= self.compact_every:
-            self.compact()
-        return path, sorted(touched)
-
-
-class VersionedPartitions:
-    """A table whose partitions are replaced by newer versions ``v=NNNNNN``.
-
-    Each version folder holds the rows of the partitions it recomputed and a
-    ``_manifest.json`` naming those partitions (including ones left empty).
-    """
+        parts = self.parts_of(rows) if parts is None else parts
+        if parts:
+            folders = self.folders()
+            full = [p for p in parts if len(folders.get(p, [])) >= self.compact_every]
+            new = rows.subtract(self.read(parts)) if any(p in folders for p in parts) else rows.distinct()
+            self._write(new.unionByName(self.read(full)) if full else new, full)
+        return parts
 
-    def __init__(self, spark: SparkSession, root: str, part_col: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.part_col = part_col
-
-    def _versions(self) -> list[str]:
-        return [n for n in storage.list_names(self.spark, self.root, dirs=True) if n.startswith("v=")]
-
-    def _latest_by_partition(self) -> dict:
-        latest = {}
-        for v in self._versions():
-            manifest = f"{self.root}/{v}/_manifest.json"
-            if storage.exists(self.spark, manifest):
-                for p in json.loads(storage.read_text(self.spark, manifest))["partitions"]:
-                    latest[p] = v
-        return latest
-
-    def write(self, df: DataFrame, partitions) -> str:
-        """Write a new version replacing ``partitions`` with the rows of ``df``."""
-        partitions = sorted(set(partitions))
-        path = f"{self.root}/v={_next_index(self._versions(), 'v='):06d}"
-        df.write.mode("errorifexists").partitionBy(self.part_col).parquet(path)
-        storage.write_text(self.spark, f"{path}/_manifest.json", json.dumps({"partitions": partitions}))
-        return path
-
-    def read(self, schema_like: DataFrame, parts=None) -> DataFrame:
-        """Current rows: per partition, the rows of its latest version (only ``parts`` if set)."""
-        wanted = None if parts is None else set(parts)
-        by_version: dict[str, list] = {}
-        for p, v in self._latest_by_partition().items():
-            if wanted is None or p in wanted:
-                by_version.setdefault(v, []).append(p)
-        empty = schema_like.limit(0)
-        frames = []
-        for v, parts in sorted(by_version.items()):
-            df = self.spark.read.schema(empty.schema).parquet(f"{self.root}/{v}")
-            frames.append(df.where(F.col(self.part_col).isin(parts)))
-        return reduce(DataFrame.unionByName, frames, empty)
+    def replace(self, rows: DataFrame, parts) -> None:
+        """Let the given partitions hold exactly ``rows``; a partition without rows becomes empty."""
+        self._write(rows, set(parts))
 
 
 def new_run_id() -> str:
@@ -196,32 +119,37 @@ def publish_run(spark: SparkSession, root: str, tables: dict, run_id: str | None
     """
     run_id = run_id or new_run_id()
     base = f"{root.rstrip('/')}/runs/{run_id}"
-    counts = {}
+    counts, schemas = {}, {}
     for name, df in tables.items():
         frame = df() if callable(df) else df
-        writer = frame.write.mode("errorifexists")
-        cols = (partition_by or {}).get(name)
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(f"{base}/{name}")
-        stored = spark.read.parquet(f"{base}/{name}").select(*frame.columns)
-        counts[name] = stored.count()
+        cols = (partition_by or {}).get(name, [])
+        clustered = frame.hint("rebalance", *cols) if cols else frame
+        clustered.write.mode("errorifexists").partitionBy(*cols).parquet(f"{base}/{name}")
+        stored = spark.read.schema(frame.schema).parquet(f"{base}/{name}").select(*frame.columns)
+        counts[name], schemas[name] = stored.count(), frame.schema.json()
         if on_written is not None:
             on_written(name, stored)
-    storage.write_text(spark, f"{base}/_COMMITTED", json.dumps({"tables": counts}))
+    storage.write_text(spark, f"{base}/_COMMITTED", json.dumps({"tables": counts, "schemas": schemas, "committed": time.time_ns()}))
     return counts
 
 
-def latest_run(spark: SparkSession, root: str) -> str | None:
-    runs_dir = f"{root.rstrip('/')}/runs"
-    done = [r for r in storage.list_names(spark, runs_dir, dirs=True)
-            if storage.exists(spark, f"{runs_dir}/{r}/_COMMITTED")]
-    return done[-1] if done else None
+class PublishedRun:
+    """The run under ``root`` that was committed last, whatever its name."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        markers = storage.glob(spark, f"{root.rstrip('/')}/runs/*/_COMMITTED")
+        runs = [(json.loads(storage.read_text(spark, m)), m.rsplit("/", 1)[0]) for m in markers]
+        if not runs:
+            raise FileNotFoundError(f"no committed run under {root}")
+        self.spark = spark
+        self.marker, self.folder = max(runs, key=lambda r: (r[0]["committed"], r[1]))
+
+    def read(self, name: str) -> DataFrame:
+        """A table of the run; it may be empty."""
+        schema = StructType.fromJson(json.loads(self.marker["schemas"][name]))
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").select(*schema.names)
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the latest committed run under ``root``."""
-    run = latest_run(spark, root)
-    if run is None:
-        raise FileNotFoundError(f"no committed run under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/runs/{run}/{name}")
+    return PublishedRun(spark, root).read(name)

@@ -7,6 +7,8 @@ deletes: jobs only add files and folders.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,25 @@ def list_names(spark: SparkSession, path: str, dirs: bool | None = None) -> list
     return sorted(out)
 
 
+def file_versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Length and modification time of each file in a folder, by name."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return {}
+    return {st.getPath().getName(): [st.getLen(), st.getModificationTime()] for st in fs.listStatus(p) if st.isFile()}
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """First line of a text file, or None if it is empty."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file (markers, manifests); fails if it already exists."""
     fs, p = _fs(spark, path)
@@ -64,6 +85,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, _fs(spark, dst)[1]))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Set a file's modification time to now."""
+    fs, p = _fs(spark, path)
+    fs.setTimes(p, int(time.time() * 1000), -1)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

@@ -20,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hapstats.operators.daily import CLEAN_COLUMNS, DAILY_COLUMNS, clean_samples, daily_all
-from hapstats.plans.ingest import CLEAN_SAMPLES_DDL, MONTH_COL, sample_month
-from hapstats.sinks.tables import AppendOnlyTable, VersionedPartitions
+from hapstats.operators.daily import DAILY_COLUMNS, daily_all
+from hapstats.plans.ingest import CleanSampleTable, sample_month
+from hapstats.sinks.tables import PartitionedTable
 
 
 def sample_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 1):
@@ -34,33 +34,11 @@ def sample_stream(spark: SparkSession, source_dir: str, schema, files_per_batch:
     )
 
 
-class CleanSampleStore:
-    """The append-only clean sample table a stream maintains under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = AppendOnlyTable(spark, root, CLEAN_COLUMNS, MONTH_COL)
-
-    def add(self, raw: DataFrame) -> list[int]:
-        """Store a batch's new clean rows; return the sampling months of the batch."""
-        clean = clean_samples(raw).withColumn(MONTH_COL, sample_month())
-        months = sorted(r[0] for r in clean.select(MONTH_COL).distinct().collect())
-        if months:
-            self.table.append(clean, months)
-        return months
-
-    def read(self, months=None) -> DataFrame:
-        df = self.table.read(months)
-        if df is None:
-            return self.spark.createDataFrame([], CLEAN_SAMPLES_DDL)
-        return df.select(*CLEAN_COLUMNS)
-
-
 def start_clean_sample_stream(spark: SparkSession, source_dir: str, schema, table_root: str,
                               checkpoint: str, files_per_batch: int = 1,
                               available_now: bool = True) -> StreamingQuery:
     """Start the stream that maintains the deduplicated clean sample table."""
-    store = CleanSampleStore(spark, table_root)
+    store = CleanSampleTable(spark, table_root)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         store.add(batch)
@@ -78,22 +56,18 @@ class DailyValueStore:
     """Daily values kept current from a clean sample store, one version per month set."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.samples = CleanSampleStore(spark, f"{self.root}/clean")
-        self.daily = VersionedPartitions(spark, f"{self.root}/daily", MONTH_COL)
+        self.samples = CleanSampleTable(spark, f"{root.rstrip('/')}/clean")
+        self.daily = PartitionedTable(spark, f"{root.rstrip('/')}/daily", daily_all(self.samples.read([])).schema, sample_month())
 
     def add(self, raw: DataFrame) -> list[int]:
         """Store a batch and republish the daily values of the months it touches."""
         months = self.samples.add(raw)
         if months:
-            values = daily_all(self.samples.read(months)).withColumn(MONTH_COL, sample_month())
-            self.daily.write(values, months)
+            self.daily.replace(daily_all(self.samples.read(months)), months)
         return months
 
     def read(self) -> DataFrame:
-        empty = daily_all(self.samples.read([])).withColumn(MONTH_COL, sample_month())
-        return self.daily.read(empty).select(*DAILY_COLUMNS)
+        return self.daily.read().select(*DAILY_COLUMNS)
 
 
 def start_daily_means_stream(spark: SparkSession, source_dir: str, schema, root: str,

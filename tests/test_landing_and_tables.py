@@ -9,14 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hapstats.operators.daily import clean_samples, daily_all
-from hapstats.plans.ingest import (
-    IncrementalSampleIngest,
-    MONTH_COL,
-    ingest_sample_files,
-    sample_month,
-)
+from hapstats.plans.ingest import CleanSampleTable, IncrementalSampleIngest, ingest_sample_files
 from hapstats.plans.refresh import AnnualRiskIncrementalRefresh
-from hapstats.sinks.tables import AppendOnlyTable, VersionedPartitions, publish_run, read_published
+from hapstats.sinks.tables import PartitionedTable, publish_run, read_published
 from hapstats.sources.landing import (
     clean_name,
     list_sample_files,
@@ -84,25 +79,67 @@ def test_reference_file_with_title_lines_and_quoted_breaks(spark, scratch):
         read_reference_csv(spark, path, {}, ("cas_no", "missing_column"), skip_lines=4)
 
 
-def test_append_only_table_stores_each_row_once(spark, scratch):
-    table = AppendOnlyTable(spark, os.path.join(scratch, "t"), ["k", "v"], "p")
-    a = spark.createDataFrame([(1, None, 10), (2, "x", 10)], "k int, v string, p int")
-    b = spark.createDataFrame([(1, None, 10), (3, "y", 20)], "k int, v string, p int")
+def test_appends_store_each_row_once(spark, scratch):
+    table = PartitionedTable(spark, os.path.join(scratch, "t"), "k int, v string", F.col("k") % 2)
+    a = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k int, v string")
     table.append(a)
     table.append(a)
-    table.append(b)
-    assert sorted(tuple(r) for r in table.read().select("k", "v", "p").collect()) == [
-        (1, None, 10), (2, "x", 10), (3, "y", 20)]
+    assert table.append(spark.createDataFrame([(1, None), (3, "y")], "k int, v string")) == [1]
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, None), (2, "x"), (3, "y")]
+    reopened = PartitionedTable(spark, os.path.join(scratch, "t"), "k int, v string", F.col("k") % 2)
+    assert reopened.read([0]).count() == 1
+
+
+def test_repeats_after_a_compaction_leave_the_table_readable(spark, scratch):
+    table = PartitionedTable(spark, os.path.join(scratch, "c"), "k int", F.col("k") % 2, compact_every=2)
+    for i in (*range(5), 4, 4, 4):
+        table.append(spark.createDataFrame([(i,), (0,)], "k int"))
+        assert max(map(len, table.folders().values())) <= 2
+    assert sorted(r.k for r in table.read().collect()) == [0, 1, 2, 3, 4]
+    assert sorted(r.k for r in table.read([1]).collect()) == [1, 3]
 
 
-def test_versioned_partitions_replace_and_empty_partitions(spark, scratch):
-    table = VersionedPartitions(spark, os.path.join(scratch, "v"), "yr")
+def test_replaced_partitions_change_or_become_empty(spark, scratch):
+    table = PartitionedTable(spark, os.path.join(scratch, "v"), "k int, yr int", F.col("yr"))
     schema = "k int, yr int"
-    table.write(spark.createDataFrame([(1, 2018), (2, 2019)], schema), [2018, 2019])
-    table.write(spark.createDataFrame([(3, 2019)], schema), [2019])
-    table.write(spark.createDataFrame([], schema), [2018])
-    empty = spark.createDataFrame([], schema)
-    assert sorted(tuple(r) for r in table.read(empty).collect()) == [(3, 2019)]
+    assert table.read().count() == 0
+    table.replace(spark.createDataFrame([(1, 2018), (2, 2019)], schema), [2018, 2019])
+    table.replace(spark.createDataFrame([(3, 2019)], schema), [2019])
+    table.replace(spark.createDataFrame([], schema), [2018])
+    assert [tuple(r) for r in table.read().collect()] == [(3, 2019)]
+
+
+def test_samples_without_a_date_are_stored(spark, scratch):
+    rows = _eight_hour_days(2019, 1, 1)[:2]
+    rows[0] = (*rows[0][:6], None, *rows[0][7:])
+    table = CleanSampleTable(spark, os.path.join(scratch, "d"))
+    assert table.add(spark.createDataFrame(rows, SAMPLE_SCHEMA)) == [0, 201904]
+    table.add(spark.createDataFrame(rows, SAMPLE_SCHEMA))
+    assert table.read().count() == 2
+
+
+def test_quoted_text_keeps_its_column(spark, scratch):
+    line = _line().replace("Canister, made up for this test", 'lab said ""late, warm"" here')
+    _write(scratch, "hap_sample_q.csv", [HEADER, line])
+    row = read_sample_files(spark, [os.path.join(scratch, "hap_sample_q.csv")]).first()
+    assert row.method == 'lab said "late, warm" here' and str(row.date_of_last_change) == "2020-01-01"
+
+
+def test_another_column_order_fails(spark, scratch):
+    _write(scratch, "hap_sample_1.csv", [HEADER, _line()])
+    swapped = HEADER.replace("State Code,County Code", "County Code,State Code")
+    _write(scratch, "hap_sample_2.csv", [swapped, _line()])
+    with pytest.raises(Exception, match="(?i)header"):
+        read_sample_files(spark, [os.path.join(scratch, f"hap_sample_{i}.csv") for i in (1, 2)]).collect()
+
+
+def test_reference_headers_with_gaps_and_many_columns(spark, scratch):
+    _write(scratch, "gap.csv", ["A,,B,C,,", "1,2,3,4,,"])
+    df = read_reference_csv(spark, os.path.join(scratch, "gap.csv"), {}, ("a", "b", "c"))
+    assert (df.first().a, df.first().b, df.first().c) == ("1", "3", "4")
+    wide = [f"c{i}" for i in range(300)]
+    _write(scratch, "wide.csv", [",".join(wide), ",".join(map(str, range(300)))])
+    assert read_reference_csv(spark, os.path.join(scratch, "wide.csv"), {}, wide).first().c299 == "299"
 
 
 def test_published_runs_become_visible_when_complete(spark, scratch):
@@ -112,6 +149,13 @@ def test_published_runs_become_visible_when_complete(spark, scratch):
     assert read_published(spark, root, "t").count() == 5
 
 
+def test_the_last_committed_run_is_current_whatever_its_name(spark, scratch):
+    root = os.path.join(scratch, "named")
+    publish_run(spark, root, {"t": spark.range(3)}, run_id="b")
+    publish_run(spark, root, {"t": spark.range(0).selectExpr("id", "id yr")}, run_id="a", partition_by={"t": ["yr"]})
+    assert read_published(spark, root, "t").count() == 0
+
+
 def test_incremental_ingest_survives_repeats_and_stops(spark, scratch):
     landing = os.path.join(scratch, "landing")
     ingest = IncrementalSampleIngest(spark, landing, os.path.join(scratch, "table"))
@@ -121,11 +165,14 @@ def test_incremental_ingest_survives_repeats_and_stops(spark, scratch):
     _write(landing, "hap_sample_2.csv", [HEADER, _line(), _line(site="0003")])
     # A run stopped after storing rows but before recording its files:
     raw = read_sample_files(spark, [os.path.join(landing, "hap_sample_2.csv")])
-    ingest.table.append(clean_samples(raw).withColumn(MONTH_COL, sample_month()))
+    ingest.samples.add(raw)
     assert ingest.run() == ["hap_sample_2.csv"]
-    assert ingest.read().count() == 3
-    assert sorted(r.aqs_sitecode for r in ingest.read().collect()) == [
-        "060370001", "060370002", "060370003"]
+    # The first file lands again with one row more:
+    _write(landing, "hap_sample_1.csv", [HEADER, _line(), _line(site="0002"), _line(site="0003", value="9")])
+    again = IncrementalSampleIngest(spark, landing, os.path.join(scratch, "table"))
+    assert again.run() == ["hap_sample_1.csv"] and again.read().count() == 4
+    assert sorted((r.aqs_sitecode, r.sample_measurement) for r in again.read().collect()) == [
+        ("060370001", 1.5), ("060370002", 1.5), ("060370003", 1.5), ("060370003", 9.0)]
 
 
 SAMPLE_SCHEMA = (
@@ -207,19 +254,7 @@ def test_clean_sample_stream_restarts_without_repeats(spark, scratch):
         if name.startswith("part-"):
             os.rename(os.path.join(source, "b", name), os.path.join(source, "b.parquet"))
     start_clean_sample_stream(spark, source, df.schema, table, ckpt).awaitTermination()
-    stored = AppendOnlyTable(spark, table, [], MONTH_COL).read()
-    expected = clean_samples(df).withColumn(MONTH_COL, sample_month())
+    stored = CleanSampleTable(spark, table).read()
+    expected = clean_samples(df)
     assert rows_equal(spark_rows(stored.select(*expected.columns)), spark_rows(expected))
     assert daily_all(clean_samples(df)).count() == 8
-    assert stored.where(F.col(MONTH_COL).isNull()).count() == 0
-
-
-def test_append_only_table_compacts_without_losing_or_repeating_rows(spark, scratch):
-    root = os.path.join(scratch, "c")
-    table = AppendOnlyTable(spark, root, ["k"], "p", compact_every=2)
-    for i in range(5):
-        table.append(spark.createDataFrame([(i, i % 2), (0, 0)], "k int, p int"))
-    assert sorted(r.k for r in table.read().collect()) == [0, 1, 2, 3, 4]
-    assert sorted(r.k for r in table.read([1]).collect()) == [1, 3]
-    assert any(n.startswith("base=") for n in os.listdir(root))
-    assert len(table.committed_paths()) <= 3
