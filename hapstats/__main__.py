@@ -3,7 +3,8 @@
     python -m hapstats refresh --input DIR --output DIR
         Publish every table from the landed Parquet tables in DIR.
     python -m hapstats query NAME --input DIR [--param key=value ...] [--output DIR]
-        Run one query (see hapstats.plans.jobs) and show or write its result.
+        Run one query (see hapstats.plans.jobs) and show or write its result; with
+        --published DIR, answer a served query from the tables published there.
     python -m hapstats ingest --landing DIR --output DIR
         Read landed sample CSV files into the clean sample table.
 """
@@ -38,6 +39,7 @@ def main(argv=None) -> None:
     q.add_argument("--input", required=True)
     q.add_argument("--param", action="append")
     q.add_argument("--output")
+    q.add_argument("--published")
     i = sub.add_parser("ingest")
     i.add_argument("--landing", required=True)
     i.add_argument("--output", required=True)
@@ -53,7 +55,8 @@ def main(argv=None) -> None:
     elif args.job == "query":
         from hapstats.plans import jobs
 
-        df = getattr(jobs, args.name)(spark, args.input, **_params(args.param))
+        published = {"published": args.published} if args.published else {}
+        df = getattr(jobs, args.name)(spark, args.input, **published, **_params(args.param))
         if args.output:
             df.write.mode("errorifexists").parquet(args.output)
         else:

@@ -42,13 +42,3 @@ def strict_max(c: Column | str) -> Column:
 def flag(cond: Column) -> Column:
     """1 when cond holds, 0 when it does not, NULL when cond is NULL (int)."""
     return F.when(cond, F.lit(1)).when(~cond, F.lit(0))
-
-
-def if_else(cond: Column, yes: Column, no: Column) -> Column:
-    """Three-valued if/else: a NULL condition yields NULL."""
-    return F.when(cond, yes).when(~cond, no)
-
-
-def is_in(c: Column | str, values) -> Column:
-    """Membership that is never NULL: a NULL value is simply not a member."""
-    return F.coalesce(_col(c).isin(list(values)), F.lit(False))

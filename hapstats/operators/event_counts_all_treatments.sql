@@ -16,8 +16,8 @@ SELECT parameter_code, year,
          THEN count(*) FILTER (WHERE event_type = 'Events Excluded') END AS events_excluded,
     CASE WHEN count(*) FILTER (WHERE event_type = 'Concurred Events Excluded') > 0
          THEN count(*) FILTER (WHERE event_type = 'Concurred Events Excluded') END
-        AS concurred_events_excluded
+        AS concurred_events_excluded,
+    nullif(count(*) FILTER (WHERE coalesce(event_type NOT IN ('No Events', 'Events Included', 'Events Excluded',
+        'Concurred Events Excluded'), true)), 0) AS other_treatments
 FROM clean
 GROUP BY parameter_code, year
-HAVING count(*) FILTER (WHERE event_type IN ('No Events', 'Events Included', 'Events Excluded',
-    'Concurred Events Excluded')) > 0

@@ -116,7 +116,9 @@ def sample_quarantine(air_samples: DataFrame, converter: DataFrame) -> DataFrame
     keepers = (
         rows.where(F.col("_clean"))
         .groupBy(*CLEAN_COLUMNS)
-        .agg(F.min(rank).alias("_keep"))
+        .agg(F.min(rank).alias("_keep"), F.count("*").alias("_n"))
+        # Only groups with repeats hold duplicates, a few percent of all.
+        .where("_n > 1").drop("_n")
     )
     k = keepers.alias("k")
     r = rows.alias("r")
@@ -145,3 +147,20 @@ def sample_quarantine(air_samples: DataFrame, converter: DataFrame) -> DataFrame
         .where(F.col("reason").isNotNull())
         .select(*source_cols, "reason")
     )
+
+
+def collocated_monitor_agreement(daily_tidy: DataFrame) -> DataFrame:
+    """Agreement of each pair of instruments (POCs) of one site, pollutant and method.
+
+    Compares their daily means on the dates that both measured: each one's mean, and
+    the mean difference relative to the pair's average, in percent.
+    """
+    keys = ["aqs_sitecode", "parameter_code", "parameter", "method_code", "date_local"]
+    days = (daily_tidy.where("concentration IS NOT NULL").groupBy(*keys, "poc")
+            .agg(F.avg("concentration").alias("value")))
+    a = days.withColumnsRenamed({"poc": "poc_a", "value": "a"})
+    b = days.withColumnsRenamed({"poc": "poc_b", "value": "b"})
+    relative = F.when(F.col("a") + F.col("b") > 0, 100 * F.abs(F.col("a") - F.col("b")) / ((F.col("a") + F.col("b")) / 2))
+    return (a.join(b, keys).where("poc_a < poc_b").groupBy(*keys[:-1], "poc_a", "poc_b")
+            .agg(F.count("*").alias("days"), F.avg("a").alias("mean_a"), F.avg("b").alias("mean_b"),
+                 F.avg(relative).alias("mean_rel_diff")))

@@ -153,3 +153,11 @@ def distinct_sites_approx(risk: DataFrame, rsd: float = 0.02) -> DataFrame:
             F.approx_count_distinct("aqs_sitecode", rsd).alias("n_sites"),
         )
     )
+
+
+def pollutant_hazard_index(annual_risk: DataFrame) -> DataFrame:
+    """Sum of non-cancer hazard quotients per site and year; each pollutant counts once, by its mean."""
+    pollutants = annual_risk.groupBy("aqs_sitecode", "yr", "parameter").agg(F.avg("hazard").alias("hazard"))
+    return pollutants.groupBy("aqs_sitecode", "yr").agg(
+        F.sum("hazard").alias("hazardIndex"), F.count("hazard").alias("countParams"),
+        (F.count("*") - F.count("hazard")).alias("countMissing"))

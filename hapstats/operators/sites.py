@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hapstats.constants import MIN_RISK_SPECIES, MIN_TREND_YEARS, RISK_SPECIES, SITE_CATEGORIES
@@ -89,3 +89,17 @@ def site_category(sites: DataFrame, trend_site_counts: DataFrame, species_sites:
 def year_list(risk: DataFrame) -> DataFrame:
     """Years that have annual risk rows."""
     return risk.select("yr").distinct()
+
+
+def site_trend_slopes(trend_data: DataFrame) -> DataFrame:
+    """Change of cancer risk per year of every trend series, by least squares, ranked per pollutant.
+
+    Rank 1 is the steepest fall.  A series with known risk in fewer than two years
+    has neither slope nor rank.
+    """
+    known = F.col("cancerRisk").isNotNull()
+    slopes = trend_data.groupBy("aqs_sitecode", "parameter", "method_code", "minYr", "maxYr").agg(
+        F.count("cancerRisk").alias("points"),
+        F.when(F.max(F.when(known, F.col("yr"))) > F.min(F.when(known, F.col("yr"))), F.regr_slope("cancerRisk", "yr")).alias("slope"))
+    order = Window.partitionBy("parameter").orderBy(F.round("slope", 9).asc_nulls_last())
+    return slopes.withColumn("improvement_rank", F.when(F.col("slope").isNotNull(), F.rank().over(order)))

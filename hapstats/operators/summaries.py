@@ -63,23 +63,17 @@ def annual_summary_all_treatments(annual_summaries: DataFrame) -> DataFrame:
 
 
 def event_counts_all_treatments(annual_summaries: DataFrame) -> DataFrame:
-    """Rows per pollutant code and year for each of the four event treatments.
+    """Rows per pollutant code and year for each event treatment; unlisted or missing ones count as other.
 
     Shows what the accepted-treatment list keeps and drops; NULL where a
     treatment has no rows for the code and year.
     """
-    counted = (
-        annual_summary_all_treatments(annual_summaries)
-        .where(F.col("event_type").isin(*EVENT_TYPES))
-        .groupBy("parameter_code", "year")
-        .pivot("event_type", list(EVENT_TYPES))
-        .agg(F.count(F.lit(1)))
-    )
     names = ("no_events", "events_included", "events_excluded", "concurred_events_excluded")
-    return counted.select(
-        "parameter_code", "year",
-        *[F.when(F.col(f"`{e}`") > 0, F.col(f"`{e}`")).alias(n) for e, n in zip(EVENT_TYPES, names)],
-    )
+    event = F.col("event_type")
+    other = F.count(F.when(~F.coalesce(event.isin(*EVENT_TYPES), F.lit(False)), 1))
+    counts = [(F.count(F.when(event == e, 1)), n) for e, n in zip(EVENT_TYPES, names)] + [(other, "other_treatments")]
+    return annual_summary_all_treatments(annual_summaries).groupBy("parameter_code", "year").agg(
+        *[F.nullif(c, F.lit(0).cast("long")).alias(n) for c, n in counts])
 
 
 def required_day_counts(clean_summaries: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hapstats.functions.joins import broadcast_checked, row_counts
 from hapstats.functions.materialize import reuse
 from hapstats.operators import daily, risk, rollup, sites
 from hapstats.sinks.tables import PublishedRun
@@ -32,15 +32,11 @@ class ToxicsChain:
         self.__dict__[name] = df
         return self
 
-    @cached_property
-    def reference_counts(self) -> dict[str, int]:
-        """Row counts of the four reference tables, measured in one job."""
-        names = ("ppbc_species", "param_codes", "tox_factors", "monitor_sites")
-        return row_counts({n: self.tables[n] for n in names})
-
-    def _small(self, name: str):
-        """A reference table, broadcast-hinted when its measured size allows."""
-        return broadcast_checked(self.tables[name], self.reference_counts[name])
+    def for_year(self, year, materialize: bool = True) -> "ToxicsChain":
+        """The same tables built from one year's samples only; the dates reach the Parquet scan."""
+        first, after = (F.lit(f"{int(year) + i:04d}-01-01").cast("date") for i in (0, 1))
+        days = (F.col("date_local") >= first) & (F.col("date_local") < after)
+        return ToxicsChain(self.tables, materialize).use("clean_samples", self.clean_samples.where(days))
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "ToxicsChain":
@@ -80,7 +76,7 @@ class ToxicsChain:
 
     @cached_property
     def ppbc_converter(self) -> DataFrame:
-        return self._small("ppbc_species")
+        return self.tables.ppbc_species
 
     @cached_property
     def daily_tidy(self) -> DataFrame:
@@ -103,14 +99,12 @@ class ToxicsChain:
     @cached_property
     def parameter_factors(self) -> DataFrame:
         """Risk factors of every valid parameter code (reference tables only)."""
-        params = risk.valid_parameters(self._small("param_codes"))
-        factors = risk.parameter_risk(params, self._small("tox_factors"))
-        bound = self.reference_counts["param_codes"] * max(1, self.reference_counts["tox_factors"])
-        return broadcast_checked(factors, bound)
+        params = risk.valid_parameters(self.tables.param_codes)
+        return risk.parameter_risk(params, self.tables.tox_factors)
 
     @cached_property
     def parameter_list(self) -> DataFrame:
-        return risk.parameter_list(self.annual_method, self._small("param_codes"))
+        return risk.parameter_list(self.annual_method, self.tables.param_codes)
 
     @cached_property
     def parameter_risk(self) -> DataFrame:
@@ -140,7 +134,7 @@ class ToxicsChain:
     # --- sites and trends --------------------------------------------------------
     @cached_property
     def site_list(self) -> DataFrame:
-        return sites.site_list(self.annual_risk, self._small("monitor_sites"))
+        return sites.site_list(self.annual_risk, self.tables.monitor_sites)
 
     @cached_property
     def trend_count(self) -> DataFrame:

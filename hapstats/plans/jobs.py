@@ -7,57 +7,71 @@ tables).  Results are lazy DataFrames; callers write or collect them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hapstats.constants import (
-    DEFAULT_METHODS,
-    DEFAULT_POLLUTANT,
-    DEFAULT_SPECIES,
-    DEFAULT_YEAR,
-)
-from hapstats.operators import daily, quality, risk, rollup, summaries
+from hapstats.constants import DEFAULT_YEAR
+from hapstats.operators import daily, quality, risk, rollup, sites, summaries
 from hapstats.plans import serving
 from hapstats.plans.chain import ToxicsChain
+from hapstats.sinks.tables import publish_run, read_published
 
 
 def _chain(spark: SparkSession, data_dir: str) -> ToxicsChain:
     return ToxicsChain.from_dir(spark, data_dir)
 
 
-# --- chain tables ----------------------------------------------------------------
-
-
-def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).clean_samples
-
-
-def daily_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).daily_24h
-
-
-def daily_subdaily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).daily_subdaily
-
+def _table(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """Job that returns one table of the chain."""
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return getattr(_chain(spark, data_dir), name)
 
-def daily_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).daily_all
+    return job
 
 
-def daily_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).daily_tidy
+def _served(query: Callable[..., DataFrame], one_year: bool = False, stored: bool = True) -> Callable[..., DataFrame]:
+    """Job that answers a served query, with the query's own parameters.
 
+    ``published`` names the folder of published tables to answer from.  Without it
+    the tables are built from raw samples, of the asked year alone for queries about
+    ``one_year``.  ``stored`` is false for queries that read annual risk only once.
+    """
+    @wraps(query)
+    def job(spark: SparkSession, data_dir: str, published: str | None = None, **parameters) -> DataFrame:
+        if published:
+            return query(ToxicsChain.from_published(spark, data_dir, published), **parameters)
+        chain = _chain(spark, data_dir)
+        if one_year:
+            chain = chain.for_year(parameters.get("year", DEFAULT_YEAR), stored)
+        return query(chain, **parameters)
 
-def quarter_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).quarter_tidy
+    return job
 
 
-def annual_poc_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).annual_poc_method
-
+# --- chain tables ----------------------------------------------------------------
 
-def annual_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).annual_method
+clean_samples = _table("clean_samples")
+daily_24h = _table("daily_24h")
+daily_subdaily = _table("daily_subdaily")
+daily_all = _table("daily_all")
+daily_tidy = _table("daily_tidy")
+quarter_tidy = _table("quarter_tidy")
+annual_poc_method = _table("annual_poc_method")
+annual_method = _table("annual_method")
+parameter_risk = _table("parameter_risk")
+carcinogens = _table("carcinogens")
+annual_risk = _table("annual_risk")
+site_list = _table("site_list")
+trend_count = _table("trend_count")
+trend_data = _table("trend_data")
+trend_sites = _table("trend_sites")
+risk_sites = _table("risk_sites")
+site_category = _table("site_category")
+year_list = _table("year_list")
+annual_risk_stats = _table("annual_risk_stats")
 
 
 def parameter_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,50 +79,6 @@ def parameter_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chain(spark, data_dir).parameter_list.orderBy(F.asc_nulls_last("parameter"))
 
 
-def parameter_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).parameter_risk
-
-
-def carcinogens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).carcinogens
-
-
-def annual_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).annual_risk
-
-
-def site_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).site_list
-
-
-def trend_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).trend_count
-
-
-def trend_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).trend_data
-
-
-def trend_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).trend_sites
-
-
-def risk_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).risk_sites
-
-
-def site_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).site_category
-
-
-def year_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).year_list
-
-
-def annual_risk_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chain(spark, data_dir).annual_risk_stats
-
-
 # --- diagnostics and approximate statistics ----------------------------------------
 
 
@@ -140,97 +110,44 @@ def distinct_sites_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- served queries ------------------------------------------------------------------
 
 
-def pollutant_ranking(spark, data_dir, year=DEFAULT_YEAR) -> DataFrame:
-    return serving.pollutant_ranking(_chain(spark, data_dir), year)
-
-
-def pollutant_ranking_boxstats(spark, data_dir, year=DEFAULT_YEAR) -> DataFrame:
-    return serving.pollutant_ranking_boxstats(_chain(spark, data_dir), year)
-
+pollutant_ranking = _served(serving.pollutant_ranking, one_year=True)
+pollutant_ranking_boxstats = _served(serving.pollutant_ranking_boxstats, one_year=True)
+risk_stats_table = _served(serving.risk_stats_table, one_year=True, stored=False)
+risk_stats_page = _served(serving.risk_stats_page, one_year=True, stored=False)
+pollutant_ranking_all_years = _served(serving.pollutant_ranking_all_years)
+sites_with_all_species = _served(serving.sites_with_all_species)
+sites_with_all_species_page = _served(serving.sites_with_all_species_page)
+sites_with_all_species_by_year = _served(serving.sites_with_all_species_by_year)
+risk_values = _served(serving.risk_values)
+risk_totals = _served(serving.risk_totals)
+year_risk = _served(serving.year_risk, one_year=True, stored=False)
+context_sites = _served(serving.context_sites, one_year=True)
+context_sites_page = _served(serving.context_sites_page, one_year=True)
+site_risk = _served(serving.site_risk, one_year=True)
+site_in_context = _served(serving.site_in_context, one_year=True)
+site_context_boxstats = _served(serving.site_context_boxstats, one_year=True)
+site_risk_all_years = _served(serving.site_risk_all_years)
+pollutant_choices = _served(serving.pollutant_choices)
+year_choices = _served(serving.year_choices)
+method_choices = _served(serving.method_choices)
+trend_series = _served(serving.trend_series)
+trend_series_by_method = _served(serving.trend_series_by_method)
+trend_top5_sites = _served(serving.trend_top5_sites)
+trend_chart = _served(serving.trend_chart)
+trend_site_map = _served(serving.trend_site_map)
+trend_top5_all_pollutants = _served(serving.trend_top5_all_pollutants)
 
-def risk_stats_table(spark, data_dir, year=DEFAULT_YEAR) -> DataFrame:
-    return serving.risk_stats_table(_chain(spark, data_dir), year)
 
+def site_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sites.site_trend_slopes(_chain(spark, data_dir).trend_data)
 
-def risk_stats_page(spark, data_dir, year=DEFAULT_YEAR, page=2) -> DataFrame:
-    return serving.risk_stats_page(_chain(spark, data_dir), year, page)
 
+def pollutant_hazard_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.pollutant_hazard_index(_chain(spark, data_dir).annual_risk)
 
-def pollutant_ranking_all_years(spark, data_dir) -> DataFrame:
-    return serving.pollutant_ranking_all_years(_chain(spark, data_dir))
 
-
-def sites_with_all_species(spark, data_dir, species=DEFAULT_SPECIES, year=DEFAULT_YEAR):
-    return serving.sites_with_all_species(_chain(spark, data_dir), species, year)
-
-
-def sites_with_all_species_by_year(spark, data_dir, species=DEFAULT_SPECIES) -> DataFrame:
-    return serving.sites_with_all_species_by_year(_chain(spark, data_dir), species)
-
-
-def risk_values(spark, data_dir, species=DEFAULT_SPECIES, year=DEFAULT_YEAR) -> DataFrame:
-    return serving.risk_values(_chain(spark, data_dir), species, year)
-
-
-def risk_totals(spark, data_dir, species=DEFAULT_SPECIES, year=DEFAULT_YEAR) -> DataFrame:
-    return serving.risk_totals(_chain(spark, data_dir), species, year)
-
-
-def year_risk(spark, data_dir, year=DEFAULT_YEAR) -> DataFrame:
-    return serving.year_risk(_chain(spark, data_dir), year)
-
-
-def context_sites(spark, data_dir, year=DEFAULT_YEAR) -> DataFrame:
-    return serving.context_sites(_chain(spark, data_dir), year)
-
-
-def site_risk(spark, data_dir, site=None, year=DEFAULT_YEAR) -> DataFrame:
-    return serving.site_risk(_chain(spark, data_dir), site, year)
-
-
-def site_in_context(spark, data_dir, site=None, year=DEFAULT_YEAR) -> DataFrame:
-    return serving.site_in_context(_chain(spark, data_dir), site, year)
-
-
-def site_context_boxstats(spark, data_dir, site=None, year=DEFAULT_YEAR) -> DataFrame:
-    return serving.site_context_boxstats(_chain(spark, data_dir), site, year)
-
-
-def site_risk_all_years(spark, data_dir) -> DataFrame:
-    return serving.site_risk_all_years(_chain(spark, data_dir))
-
-
-def pollutant_choices(spark, data_dir) -> DataFrame:
-    return serving.pollutant_choices(_chain(spark, data_dir))
-
-
-def method_choices(spark, data_dir, pollutant=DEFAULT_POLLUTANT) -> DataFrame:
-    return serving.method_choices(_chain(spark, data_dir), pollutant)
-
-
-def trend_series(spark, data_dir, pollutant=DEFAULT_POLLUTANT) -> DataFrame:
-    return serving.trend_series(_chain(spark, data_dir), pollutant)
-
-
-def trend_series_by_method(spark, data_dir, pollutant=DEFAULT_POLLUTANT,
-                           methods=DEFAULT_METHODS) -> DataFrame:
-    return serving.trend_series_by_method(_chain(spark, data_dir), pollutant, methods)
-
-
-def trend_top5_sites(spark, data_dir, pollutant=DEFAULT_POLLUTANT) -> DataFrame:
-    return serving.trend_top5_sites(_chain(spark, data_dir), pollutant)
-
-
-def trend_chart(spark, data_dir, pollutant=DEFAULT_POLLUTANT) -> DataFrame:
-    return serving.trend_chart(_chain(spark, data_dir), pollutant)
-
-
-def trend_site_map(spark, data_dir, pollutant=DEFAULT_POLLUTANT) -> DataFrame:
-    return serving.trend_site_map(_chain(spark, data_dir), pollutant)
-
-
-def trend_top5_all_pollutants(spark, data_dir) -> DataFrame:
-    return serving.trend_top5_all_pollutants(_chain(spark, data_dir))
+def collocated_monitor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.collocated_monitor_agreement(_chain(spark, data_dir).daily_tidy)
 
 
 # --- annual summaries and data quality -------------------------------------------------
@@ -252,9 +169,14 @@ def sample_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sample_revision_merge(_chain(spark, data_dir).tables.air_samples)
 
 
-def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows that the chain drops or cannot convert; with ``out_dir``, published there as a table."""
     chain = _chain(spark, data_dir)
-    return quality.sample_quarantine(chain.tables.air_samples, chain.ppbc_converter)
+    rows = quality.sample_quarantine(chain.tables.air_samples, chain.ppbc_converter)
+    if out_dir is None:
+        return rows
+    publish_run(spark, out_dir, {"sample_quarantine": rows})
+    return read_published(spark, out_dir, "sample_quarantine")
 
 
 def ppbc_species_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -72,9 +72,7 @@ def pollutant_ranking_boxstats(chain: ToxicsChain, year=DEFAULT_YEAR) -> DataFra
     lo, hi = RANKING_RISK_RANGE
     ranked = pollutant_ranking(chain, year)
     values = ranked.where(F.col("cancerRisk").between(lo, hi))
-    box = log_boxstats(values, ["parameter"], "cancerRisk")
-    labels = ranked.select("parameter", "rank_ord", "countSites").distinct()
-    return box.join(labels, "parameter", "inner").select(
+    return log_boxstats(values, ["parameter", "rank_ord", "countSites"], "cancerRisk").select(
         "parameter", "rank_ord", "countSites",
         "n", "lower_whisker", "q1", "median", "q3", "upper_whisker", "n_outliers",
     )
@@ -154,6 +152,16 @@ def sites_with_all_species(chain: ToxicsChain, species=DEFAULT_SPECIES, year=DEF
     )
 
 
+def _page(rows: DataFrame, page) -> DataFrame:
+    """One page of ten rows, ordered by site code."""
+    return rows.orderBy("aqs_sitecode").offset(PAGE_SIZE * (int(page) - 1)).limit(PAGE_SIZE)
+
+
+def sites_with_all_species_page(chain: ToxicsChain, species=DEFAULT_SPECIES, year=DEFAULT_YEAR, page=1) -> DataFrame:
+    """One page of the table of sites that measured every chosen pollutant."""
+    return _page(sites_with_all_species(chain, species, year), page)
+
+
 def risk_values(chain: ToxicsChain, species=DEFAULT_SPECIES, year=DEFAULT_YEAR) -> DataFrame:
     """Risk of each chosen pollutant at the sites that measured all of them (stacked bars)."""
     species = list(dict.fromkeys(species))
@@ -198,6 +206,11 @@ def context_sites(chain: ToxicsChain, year=DEFAULT_YEAR) -> DataFrame:
     )
 
 
+def context_sites_page(chain: ToxicsChain, year=DEFAULT_YEAR, page=1) -> DataFrame:
+    """One page of the table of sites with risk rows in one year."""
+    return _page(context_sites(chain, year), page)
+
+
 def busiest_site(chain: ToxicsChain, year=DEFAULT_YEAR) -> DataFrame:
     """One-row frame: the site with most risk rows in the year, ties to the smallest code."""
     return (
@@ -273,8 +286,8 @@ def pollutant_choices(chain: ToxicsChain) -> DataFrame:
 
 
 def year_choices(chain: ToxicsChain) -> DataFrame:
-    """Years offered for selection."""
-    return chain.year_list
+    """Years offered for selection, in ascending order."""
+    return chain.year_list.orderBy("yr")
 
 
 def method_choices(chain: ToxicsChain, pollutant=DEFAULT_POLLUTANT) -> DataFrame:
@@ -315,13 +328,13 @@ def _top_sites(series: DataFrame, keys) -> DataFrame:
     )
 
 
-def trend_top5_sites(chain: ToxicsChain, pollutant=DEFAULT_POLLUTANT) -> DataFrame:
+def trend_top5_sites(chain: ToxicsChain, pollutant=DEFAULT_POLLUTANT, methods=()) -> DataFrame:
     """The five sites whose trend series reach the highest risk for one pollutant.
 
     ``orderBy().limit()`` plans a per-partition top-k merged once, never a full sort.
     """
     top = (
-        _top_sites(trend_series(chain, pollutant), [])
+        _top_sites(trend_series_by_method(chain, pollutant, methods), [])
         .orderBy(F.col("maxRisk").desc(), F.col("aqs_sitecode").asc())
         .limit(TOP_SITES)
     )
@@ -330,12 +343,15 @@ def trend_top5_sites(chain: ToxicsChain, pollutant=DEFAULT_POLLUTANT) -> DataFra
     return top.withColumn("rank", F.row_number().over(order))
 
 
-def trend_chart(chain: ToxicsChain, pollutant=DEFAULT_POLLUTANT) -> DataFrame:
-    """Points of one pollutant's trend chart with a highlight for the top five sites."""
+def trend_chart(chain: ToxicsChain, pollutant=DEFAULT_POLLUTANT, methods=()) -> DataFrame:
+    """Points of one pollutant's trend chart with a highlight for the top five sites.
+
+    Chosen methods restrict the points and the ranking of sites alike.
+    """
     lo, hi = TREND_YEAR_RANGE
-    top = trend_top5_sites(chain, pollutant).select("aqs_sitecode", F.lit(True).alias("top"))
+    top = trend_top5_sites(chain, pollutant, methods).select("aqs_sitecode", F.lit(True).alias("top"))
     return (
-        trend_series(chain, pollutant)
+        trend_series_by_method(chain, pollutant, methods)
         .where(F.col("yr").between(lo, hi) & (F.col("cancerRisk") > 0))
         .join(F.broadcast(top), "aqs_sitecode", "left")
         .select("aqs_sitecode", "method_code", "yr", "cancerRisk", "MDL_type",
@@ -343,14 +359,14 @@ def trend_chart(chain: ToxicsChain, pollutant=DEFAULT_POLLUTANT) -> DataFrame:
     )
 
 
-def trend_site_map(chain: ToxicsChain, pollutant=DEFAULT_POLLUTANT) -> DataFrame:
+def trend_site_map(chain: ToxicsChain, pollutant=DEFAULT_POLLUTANT, methods=()) -> DataFrame:
     """Sites of one pollutant's trend series with coordinates, names and categories."""
     cat = chain.site_category.select(
         "aqs_sitecode", "latitude", "longitude", "local_site_name", "trendCounts",
         "countParams", "sumRisk", "category",
     )
     return (
-        trend_series(chain, pollutant).select("aqs_sitecode").distinct()
+        trend_series_by_method(chain, pollutant, methods).select("aqs_sitecode").distinct()
         .join(cat, "aqs_sitecode", "left")
     )
 

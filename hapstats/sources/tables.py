@@ -81,12 +81,6 @@ class Tables:
         except KeyError as exc:
             raise AttributeError(name) from exc
 
-    def with_table(self, name: str, df: DataFrame) -> "Tables":
-        """A copy with one table replaced (e.g. samples from another source)."""
-        frames = dict(self._frames)
-        frames[name] = require_columns(df, name) if name in REQUIRED_COLUMNS else df
-        return Tables(frames, self._loader)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` and check its required columns."""
