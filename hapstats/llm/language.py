@@ -7,7 +7,7 @@ farther from its centroid than nearly all training documents were is marked as
 rejected, but keeps its nearest language.
 
 Document frequencies cover all training documents.  Centroids are fitted on at
-most ``SAMPLE_PER_LANGUAGE`` documents per language, those whose id hashes lowest.
+most ``SAMPLE_PER_LANGUAGE`` documents per language, chosen by the hash of their id.
 Null texts and texts without letters get ``und`` and score 0.
 """
 
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from hapstats.llm.words import as_bytes, blocks
 
 BUCKETS = 4096
-SAMPLE_PER_LANGUAGE = 600
+SAMPLE_PER_LANGUAGE = 640
+SAMPLE_SHARES = 64
 CENTROIDS = 4
 BLOCK_ROWS = 512
 UNKNOWN = "und"
@@ -126,11 +127,14 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     docs = docs.filter("lang IS NOT NULL AND text IS NOT NULL")
     frequency, total = document_frequency(docs)
     idf = np.log((1 + total) / (1 + frequency)).astype(np.float32) + 1
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.select("doc_id", "lang").withColumn("n", F.row_number().over(first)).filter(F.col("n") <= per_language)
+    # Each language's sample comes from many shares of its ids in equal parts, so no task ranks a whole language.
+    order = F.xxhash64("doc_id")
+    first = Window.partitionBy("lang", F.pmod(order, F.lit(SAMPLE_SHARES))).orderBy(order, "doc_id")
+    chosen = (docs.select("doc_id", "lang").withColumn("n", F.row_number().over(first))
+              .filter(F.col("n") <= -(-per_language // SAMPLE_SHARES)))
 
     def centroids(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = pa.array(rows.sort_values("n")["text"], pa.string())
+        texts = pa.array(rows.sort_values("doc_id")["text"], pa.string())
         v = np.concatenate([vectors(texts.slice(a, b - a), idf) for a, b in blocks(texts, rows=BLOCK_ROWS)])
         v = v[v.any(axis=1)]
         centers = cluster(v) if len(v) else np.zeros((0, BUCKETS), np.float32)
