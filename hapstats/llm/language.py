@@ -86,17 +86,17 @@ def document_frequency(docs: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def cluster(v: np.ndarray, k: int = CENTROIDS, rounds: int = 10) -> np.ndarray:
-    """Centroids of unit vectors by k-means on the sphere, started from the mean and the farthest vectors.
+    """Centroids of unit vectors by k-means on the sphere.
 
-    A cluster with under a quarter of its even share is left out: mislabelled
-    documents must not earn a centroid of their own.
+    It starts from vectors spread evenly by their likeness to the mean.  A cluster
+    with under a quarter of its even share is left out: mislabelled documents must not
+    earn a centroid of their own.
     """
-    centers = [v.mean(axis=0)]
-    for _ in range(min(k, len(v)) - 1):
-        centers.append(v[np.argmin((v @ np.stack(centers).T).max(axis=1))])
-    centers = np.stack(centers)
+    k = min(k, len(v))
+    by_likeness = np.argsort(v @ v.mean(axis=0), kind="stable")
+    centers = v[by_likeness[(2 * np.arange(k) + 1) * len(v) // (2 * k)]]
     for _ in range(rounds):
-        centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-9)
+        centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-9)
         nearest = np.argmax(v @ centers.T, axis=1)
         centers = np.stack([v[nearest == i].mean(axis=0) if np.any(nearest == i) else c for i, c in enumerate(centers)])
     centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-9)

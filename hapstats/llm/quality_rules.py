@@ -23,11 +23,11 @@ RULES = (
     ("few_words", "n_words < 20"),
     ("repeated_runs", "100 * n_repeat_words > 30 * n_words"),
     ("many_symbols", "10 * n_symbols > n_words"),
-    ("repeated_lines", "10 * n_dup_lines > 3 * n_lines"),
+    ("repeated_lines", "n_dup_lines >= 3 AND 10 * n_dup_lines > 3 * n_lines"),
     ("word_length", "word_chars < 2 * n_words OR word_chars > 20 * n_words"),
     ("upper_case", "n_upper > n_lower + n_wide"),
     ("few_letters", "10 * (n_upper + n_lower + n_wide) < 6 * word_chars"),
-    ("few_distinct_words", "n_words >= 100 AND 50 * n_distinct_words < n_words"),
+    ("few_distinct_words", "n_distinct_words * n_distinct_words < 4 * n_words"),
 )
 #: Rules of each policy version.  A published version never changes.
 POLICIES = {
