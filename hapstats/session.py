@@ -20,6 +20,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line of every expression doubles the time to build a long plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
