@@ -112,7 +112,7 @@ def sample_quarantine(air_samples: DataFrame, converter: DataFrame) -> DataFrame
     # Earliest arrival, then smallest file name; rows still tied differ only outside
     # the clean columns, and the remaining columns order them (missing values first).
     rank = F.struct("loaded_at", "source_file", "date_of_last_change", "qualifier", "method",
-                    "latitude", "longitude", "_rid")
+                    "latitude", "longitude", "state_code", "county_code", "_rid")
     keepers = (
         rows.where(F.col("_clean"))
         .groupBy(*CLEAN_COLUMNS)

@@ -11,7 +11,7 @@ WITH ranked AS (
                 a.sample_measurement
             ORDER BY a.loaded_at, a.source_file, a.date_of_last_change NULLS FIRST,
                 a.qualifier NULLS FIRST, a.method NULLS FIRST, a.latitude NULLS FIRST,
-                a.longitude NULLS FIRST) AS rn,
+                a.longitude NULLS FIRST, state_code NULLS FIRST, county_code NULLS FIRST) AS rn,
         p.parameter IS NOT NULL AND p.MW IS NOT NULL AND coalesce(p.carbonCount <> 0, false)
             AS convertible
     FROM air_samples a
