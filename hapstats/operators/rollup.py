@@ -91,3 +91,49 @@ def annual_method(quarters: DataFrame) -> DataFrame:
     return _complete_years(grouped, "q_avg", "q_MDL", "q_n", "q_below").select(
         *METHOD_YEAR_KEYS, *ANNUAL_MEASURES
     )
+
+
+def monitor_year_completeness(clean: DataFrame, quarters: DataFrame) -> DataFrame:
+    """Whether each sampled site, pollutant, method and year yields an annual mean, and why not.
+
+    A quarter is missing when no instrument (POC) has a complete one.  Both sides are
+    grouped by the keys that join them, so the join adds no shuffle.
+    """
+    sampled = clean.groupBy(*METHOD_YEAR_KEYS[:-1], F.year("date_local").alias("yr")).agg(
+        F.count(F.lit(1)).alias("samples"))
+    complete = F.col("complete") == 1
+    quarter = F.round((F.col("yr_qtr") - F.col("yr")) * 10).cast("int")
+    rolled = quarters.groupBy(*METHOD_YEAR_KEYS).agg(
+        F.sum("countQtr").alias("days"),
+        F.array_compact(F.array(*[F.when(~F.max(complete & (quarter == q)), F.lit(q)) for q in range(1, 5)])).alias("missing"),
+        F.max(complete & F.col("qtr_avg").isNull()).alias("unknown"),
+    )
+    n_missing = F.size("missing_quarters")
+    return (
+        sampled.join(rolled, list(METHOD_YEAR_KEYS), "left")
+        .select(*METHOD_YEAR_KEYS, "samples", F.coalesce("days", F.lit(0).cast("long")).alias("days"),
+                F.coalesce("missing", F.array(*map(F.lit, range(1, 5)))).alias("missing_quarters"), "unknown")
+        .withColumn("outcome", F.when(F.col("days") == 0, "no valid day").when(n_missing == 4, "no complete quarter")
+                    .when(n_missing > 0, "missing quarter").when(F.col("unknown"), "unknown mean").otherwise("annual mean"))
+        .drop("unknown")
+    )
+
+
+def changed_annual_means(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Annual means (:func:`annual_method`) that differ between two releases: added, withdrawn or revised.
+
+    Means within a relative 1e-9 count as equal, and a missing value equals only a missing one.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*METHOD_YEAR_KEYS, F.col("yr_avg").alias(f"{name}_avg"), F.col("countYr").alias(f"{name}_days"),
+                         F.col("yrCountBelowMDL").alias(f"{name}_below"), F.lit(True).alias(f"in_{name}"))
+
+    a, b = F.col("old_avg"), F.col("new_avg")
+    same_mean = a.eqNullSafe(b) | F.coalesce(F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+    same = same_mean & F.col("old_days").eqNullSafe(F.col("new_days")) & F.col("old_below").eqNullSafe(F.col("new_below"))
+    change = F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "withdrawn").when(~same, "revised")
+    return (
+        side(old, "old").join(side(new, "new"), list(METHOD_YEAR_KEYS), "full")
+        .withColumn("change", change).where(F.col("change").isNotNull())
+        .select(*METHOD_YEAR_KEYS, "change", "old_avg", "new_avg", "old_days", "new_days")
+    )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hapstats.constants import ACCEPTED_EVENT_TYPES, DAILY_DURATION
+from hapstats.functions.nulls import strict_avg
+from hapstats.operators.daily import concentration_ug
 from hapstats.sources.tables import site_code
 
 ANNUAL_SUMMARY_COLUMNS = (
@@ -83,3 +85,27 @@ def required_day_counts(clean_summaries: DataFrame) -> DataFrame:
         .groupBy("parameter", "sample_duration", "required_day_count")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+MONITOR_YEAR = ("aqs_sitecode", "parameter_code", "parameter", "poc", "yr")
+
+
+def annual_mean_reconciliation(poc_means: DataFrame, clean_summaries: DataFrame, converter: DataFrame) -> DataFrame:
+    """Annual means computed from samples beside the agency's own, per monitor and year.
+
+    The agency's means are first converted to micrograms per cubic meter.  Monitors
+    found on one side only stay, with the other side's mean missing.
+    """
+    own = poc_means.groupBy(*MONITOR_YEAR).agg(strict_avg("yr_avg").alias("own_avg"), F.lit(True).alias("own"))
+    agency = (
+        clean_summaries.withColumnsRenamed({"year": "yr", "arithmetic_mean": "avg", "units_of_measure": "raw_units"})
+        .join(converter.select("parameter", "parameter_code", "MW", "carbonCount"), ["parameter", "parameter_code"], "left")
+        .withColumn("concentration", concentration_ug())
+        .groupBy(*MONITOR_YEAR)
+        .agg(strict_avg("concentration").alias("agency_avg"), F.count(F.lit(1)).alias("agency_rows"))
+    )
+    coverage = F.when(F.col("agency_rows").isNull(), "own only").when(F.col("own").isNull(), "agency only").otherwise("both")
+    return own.join(agency, list(MONITOR_YEAR), "full").select(
+        *MONITOR_YEAR, coverage.alias("coverage"), "own_avg", "agency_avg",
+        F.coalesce("agency_rows", F.lit(0).cast("long")).alias("agency_rows"),
+        F.try_divide("own_avg", "agency_avg").alias("ratio"))

@@ -45,7 +45,7 @@ class ToxicsChain:
 
     @classmethod
     def from_published(cls, spark: SparkSession, data_dir: str, published_root: str) -> "ToxicsChain":
-        """Chain whose derived tables are those of the latest published run.
+        """Chain whose derived tables are those that the latest published run holds.
 
         Served queries then read the stored tables (year-partitioned ones are
         pruned by year filters) instead of recomputing from raw samples;
@@ -53,7 +53,7 @@ class ToxicsChain:
         """
         chain = cls(load_tables(spark, data_dir), materialize=False)
         run = PublishedRun(spark, published_root)
-        for name in PUBLISHED_TABLES:
+        for name in run.marker["tables"]:
             chain.use(name, run.read(name))
         return chain
 

@@ -136,6 +136,7 @@ trend_top5_sites = _served(serving.trend_top5_sites)
 trend_chart = _served(serving.trend_chart)
 trend_site_map = _served(serving.trend_site_map)
 trend_top5_all_pollutants = _served(serving.trend_top5_all_pollutants)
+published_trend_view = _served(serving.published_trend_view)
 
 
 def site_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +151,43 @@ def collocated_monitor_agreement(spark: SparkSession, data_dir: str) -> DataFram
     return quality.collocated_monitor_agreement(_chain(spark, data_dir).daily_tidy)
 
 
+def monitor_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = _chain(spark, data_dir)
+    return rollup.monitor_year_completeness(chain.clean_samples, chain.quarter_tidy)
+
+
+def annual_mean_release_diff(spark: SparkSession, data_dir: str, release: str = "2020-01-01 00:00:00") -> DataFrame:
+    """Annual means added, withdrawn or revised by samples that arrived at or after ``release``.
+
+    Only site, pollutant, method and year combinations with such samples can differ, so
+    both releases are computed for these alone.
+    """
+    chain = _chain(spark, data_dir)
+    samples = chain.tables.air_samples
+    early = F.col("loaded_at") < F.lit(release).cast("timestamp_ntz")
+    keys = list(rollup.METHOD_YEAR_KEYS)
+
+    def with_year(df: DataFrame) -> DataFrame:
+        return df.withColumn("yr", F.year("date_local"))
+
+    touched = with_year(daily.routed_samples(samples.where(~early))).select(*keys).distinct()
+
+    def means(rows: DataFrame) -> DataFrame:
+        clean = with_year(daily.clean_samples(rows)).join(touched, keys, "left_semi").select(*daily.CLEAN_COLUMNS)
+        return ToxicsChain(chain.tables).use("clean_samples", clean).annual_method
+
+    return rollup.changed_annual_means(means(samples.where(early)), means(samples))
+
+
 # --- annual summaries and data quality -------------------------------------------------
 
 
+def annual_mean_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = _chain(spark, data_dir)
+    return summaries.annual_mean_reconciliation(
+        chain.annual_poc_method, annual_summary_clean(spark, data_dir), chain.ppbc_converter)
+
+
 def annual_summary_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.annual_summary_clean(_chain(spark, data_dir).tables.annual_summaries)
 

@@ -386,3 +386,23 @@ def trend_top5_all_pollutants(chain: ToxicsChain) -> DataFrame:
         .where(F.col("rank") <= TOP_SITES)
         .select("parameter", "aqs_sitecode", "maxRisk", "rank")
     )
+
+
+def published_trend_view(chain: ToxicsChain, pollutant="1,4-Dichlorobenzene", methods=DEFAULT_METHODS) -> DataFrame:
+    """One trend request in one table: chart points, highlighted sites and map positions.
+
+    ``drawn`` marks the points inside the chart's range; the five highlighted sites are
+    ranked over all selected rows, drawn or not.
+    """
+    lo, hi = TREND_YEAR_RANGE
+    top = trend_top5_sites(chain, pollutant, methods).select("aqs_sitecode", F.lit(True).alias("top"))
+    places = chain.site_category.select("aqs_sitecode", "latitude", "longitude", "local_site_name", "category")
+    drawn = F.col("yr").between(lo, hi) & (F.col("cancerRisk") > 0)
+    return (
+        trend_series_by_method(chain, pollutant, methods)
+        .join(F.broadcast(top), "aqs_sitecode", "left")
+        .join(places, "aqs_sitecode", "left")
+        .select("aqs_sitecode", "method_code", "yr", "cancerRisk", "MDL_type",
+                F.coalesce(drawn, F.lit(False)).alias("drawn"), F.coalesce("top", F.lit(False)).alias("highlight"),
+                "latitude", "longitude", "local_site_name", "category")
+    )
