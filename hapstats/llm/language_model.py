@@ -1,11 +1,11 @@
 """Scoring texts with two language models trained on the corpus itself.
 
 ``score`` is the log10 probability of a text under prediction by partial matching:
-a trie of byte contexts of up to two bytes.  A byte that its context has not seen is
+a trie of byte contexts of up to four bytes.  A byte that its context has not seen is
 reached by an escape, whose probability is estimated from the number of distinct
 bytes seen there, and the shorter context then excludes the symbols already ruled
-out.  All of this is worked out once per context and byte, so a text's code length is
-a sum of looked-up values.
+out.  Sequences of all training bytes are counted in Spark; the trie keeps the contexts
+above a fixed share of all bytes, at most ``CONTEXTS`` of each length.
 
 ``base_score`` is a smoothed word model.  Word counts grow with the corpus and are
 never gathered in one place: words above a fixed share of all tokens, at most
@@ -19,10 +19,11 @@ Rows are kept one to one, repeated rows and ids included.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hapstats.llm.lineage import cut
@@ -31,7 +32,9 @@ from hapstats.llm.words import Words, ascii_lower, blocks, mix, word_table
 COMMON_WORDS = 500_000
 HELD_ROWS = 4_000_000
 END_TOKEN = 1
-CONTEXTS = 1 << 16
+CONTEXT_BYTES = 4
+CONTEXTS = 500_000
+BYTES = 256
 
 
 def _lower_words(texts: pa.Array) -> Words:
@@ -39,43 +42,76 @@ def _lower_words(texts: pa.Array) -> Words:
 
 
 def byte_codes(w: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte and the text's end with the two bytes before it as one number, and where each text starts.
+    """Every byte and the text's end with the four bytes before it as one number, and where each text starts.
 
     Byte 0 stands for the text's beginning and end.
     """
-    n = np.arange(w.texts)
-    padded = np.zeros(len(w.data) + 3 * w.texts, np.uint32)
-    padded[np.arange(len(w.data)) + np.repeat(3 * n + 2, np.diff(w.offsets))] = w.data
-    code = padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:] if w.texts else padded
-    # Of a text with k bytes, k + 1 codes count; the two after them reach into the next text.
-    first = w.offsets[:-1] + 3 * n
-    keep = np.ones(len(code) + 2, bool)
-    last = w.offsets[1:] + 3 * n
-    keep[last + 1] = keep[last + 2] = False
-    return code[keep[:len(code)]], first - 2 * n
-
-
-def compile_trie(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 probability of every byte after every two bytes, from counts of three-byte sequences."""
-    two = np.zeros(CONTEXTS << 8, np.float32)
-    two[codes] = counts
-    two = two.reshape(256, 256, 256)
-    one, none = two.sum(axis=0, dtype=np.float64), two.sum(axis=(0, 1), dtype=np.float64)
-
-    def level(n: np.ndarray, excluded: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Probabilities of one context length; ``lower`` holds those after an escape."""
-        n = np.where(excluded, 0, n)
-        distinct, total = (n > 0).sum(axis=-1, keepdims=True), n.sum(axis=-1, keepdims=True)
-        escape = np.where(total > 0, distinct / np.maximum(total + distinct, 1), 1.0)
-        return np.where(n > 0, n / np.maximum(total + distinct, 1), escape * lower)
-
-    unseen = np.maximum((none == 0).sum(), 1)
-    for b in range(256):
-        # A context's symbols are also seen by its shorter contexts, so each level excludes those of the one above.
-        above = two[:, b, :] > 0
-        bottom = level(none, one[b] > 0, np.full(256, 1 / unseen))
-        two[:, b, :] = level(two[:, b, :], np.zeros(1, bool), level(one[b], above, bottom))
-    return np.log10(np.maximum(two, 1e-12, out=two), out=two).reshape(-1)
+    n, sizes = np.arange(w.texts), np.diff(w.offsets)
+    padded = np.zeros(len(w.data) + (CONTEXT_BYTES + 1) * w.texts, np.int64)
+    padded[np.arange(len(w.data)) + np.repeat((CONTEXT_BYTES + 1) * n + CONTEXT_BYTES, sizes)] = w.data
+    windows = len(padded) - CONTEXT_BYTES
+    code = padded[:windows].copy()
+    for i in range(1, CONTEXT_BYTES + 1):
+        code <<= 8
+        code |= padded[i:windows + i]
+    # A text of k bytes has k + 1 codes; the windows after them reach into the next text.
+    return code[np.arange(len(w.data) + w.texts) + np.repeat(CONTEXT_BYTES * n, sizes + 1)], w.offsets[:-1] + n
+
+
+def _last_bytes(n: int) -> int:
+    """Mask of the last n bytes of a code."""
+    return (1 << 8 * n) - 1
+
+
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Values at the wanted keys, 0 where there is none; the last key is larger than any wanted one."""
+    at = np.searchsorted(keys, wanted)
+    return np.where(keys[at] == wanted, values[..., at], 0)
+
+
+@dataclass
+class ByteTrie:
+    """Counts of byte sequences by the length of their context, from none to four bytes.
+
+    A level holds its sequences and their counts, and its contexts with three figures:
+    uses, distinct next bytes, and how often the next shorter context saw these bytes.
+    """
+
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def build(cls, level: np.ndarray, key: np.ndarray, n: np.ndarray) -> "ByteTrie":
+        levels: list[tuple] = []
+        last = np.iinfo(np.int64).max
+        for length in range(CONTEXT_BYTES + 1):
+            own = np.flatnonzero(level == length)
+            own = own[np.argsort(key[own])]
+            keys, counts = key[own], n[own]
+            contexts, at = np.unique(keys >> 8, return_inverse=True)
+            shorter = _find(*levels[-1][:2], keys & _last_bytes(length)) if length else np.zeros(len(keys))
+            figures = np.stack([np.bincount(at, x, len(contexts)) for x in (counts, np.ones(len(keys)), shorter)])
+            levels.append((np.append(keys, last), np.append(counts, 0), np.append(contexts, last), np.pad(figures, ((0, 0), (0, 1)))))
+        return cls(levels)
+
+    def log10_probability(self, codes: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of each code after the bytes before it."""
+        out = np.zeros(len(codes))
+        waiting = np.arange(len(codes))
+        # What the longer context has ruled out: uses and number of its symbols.
+        ruled_uses, ruled_symbols = np.zeros(len(codes)), np.zeros(len(codes))
+        for length in range(CONTEXT_BYTES, -1, -1):
+            keys, counts, contexts, figures = self.levels[length]
+            sequence = codes[waiting] & _last_bytes(length + 1)
+            uses, symbols, shorter = _find(contexts, figures, sequence >> 8)
+            seen = _find(keys, counts, sequence)
+            left = symbols - ruled_symbols
+            total = uses - ruled_uses + left
+            # A context that is unknown, or has no symbol left, leaves the choice to the shorter one.
+            out[waiting] += np.log10(np.where(total > 0, np.where(seen > 0, seen, left) / np.maximum(total, 1), 1))
+            unseen = seen == 0
+            waiting, ruled_uses, ruled_symbols = waiting[unseen], shorter[unseen], symbols[unseen]
+        out[waiting] -= np.log10(BYTES - ruled_symbols)
+        return out
 
 
 def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,34 +120,45 @@ def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of three-byte sequences and of words, combined over a task as far as memory allows."""
-    sequences = np.zeros(CONTEXTS << 8, np.uint32)
-    keys, counts, held, texts_seen = [], [], 0, 0
+    """Counts of byte sequences and of words, combined over a task as far as memory allows."""
+    held: dict[bool, list] = {True: [], False: []}
+    texts_seen = 0
 
     def rows(is_word: bool, k: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(k), is_word)), pa.array(k.astype(np.uint64).view(np.int64)), pa.array(n.astype(np.int64))],
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(k), is_word)), pa.array(k.view(np.int64)), pa.array(n.astype(np.int64))],
                                           names=["is_word", "key", "n"])
 
+    def combined(parts: list) -> tuple[np.ndarray, np.ndarray]:
+        return _counted(*(np.concatenate(x) for x in zip(*parts)))
+
     for batch in batches:
         texts = batch.column(0)
         for a, b in blocks(texts):
             w = _lower_words(texts.slice(a, b - a))
-            found, n = np.unique(byte_codes(w)[0], return_counts=True)
-            sequences[found] += n.astype(np.uint32)
-            k, n = np.unique(w.hash, return_counts=True)
-            keys.append(k)
-            counts.append(n)
-            held += len(k)
             texts_seen += b - a
-            if held > HELD_ROWS:
-                yield rows(True, *_counted(np.concatenate(keys), np.concatenate(counts)))
-                keys, counts, held = [], [], 0
-    if keys:
-        yield rows(True, *_counted(np.concatenate(keys), np.concatenate(counts)))
+            for is_word, found in ((True, w.hash), (False, byte_codes(w)[0])):
+                held[is_word].append(np.unique(found, return_counts=True))
+                if sum(len(k) for k, _ in held[is_word]) > HELD_ROWS:
+                    held[is_word] = [combined(held[is_word])]
+                    if len(held[is_word][0][0]) > HELD_ROWS // 2:
+                        yield rows(is_word, *held[is_word].pop())
+    for is_word, parts in held.items():
+        if parts:
+            yield rows(is_word, *combined(parts))
     if texts_seen:
         yield rows(True, np.array([END_TOKEN]), np.array([texts_seen]))
-    seen = np.flatnonzero(sequences)
-    yield rows(False, seen, sequences[seen])
+
+
+def _trie(sequences: DataFrame) -> ByteTrie:
+    """The trie of counted five-byte sequences (key, n), without contexts below the fixed share of all bytes."""
+    total = int(sequences.agg(F.sum("n")).first()[0] or 0)
+    levels = F.explode(F.array(*[F.struct(F.lit(i).alias("level"), F.col("key").bitwiseAND(F.lit(_last_bytes(i + 1)).cast("long")).alias("key"))
+                                 for i in range(CONTEXT_BYTES + 1)]))
+    nodes = sequences.select("n", levels.alias("l")).groupBy("l.level", "l.key").agg(F.sum("n").alias("n"))
+    # A context has at most 256 next bytes.
+    uses = F.sum("n").over(Window.partitionBy("level", F.shiftright("key", 8)))
+    kept = nodes.withColumn("uses", uses).filter(F.col("uses") > total // CONTEXTS).select("level", "key", "n").toPandas()
+    return ByteTrie.build(*(kept[c].to_numpy(np.int64) for c in ("level", "key", "n")))
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -125,14 +172,12 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, distinct = (int(x or 0) for x in words.agg(F.sum("seen"), F.count("*")).first())
     # Fewer than COMMON_WORDS words can each have that share of all tokens.
     common = words.filter(F.col("seen") > total // COMMON_WORDS).toPandas().sort_values("key")
-    sequences = counts.filter("NOT is_word").select("key", "n").toPandas()
-    codes, sizes = sequences["key"].to_numpy(np.int64), sequences["n"].to_numpy(np.float64)
+    trie = _trie(counts.filter("NOT is_word").select("key", "n"))
     known = common["key"].to_numpy(np.int64), common["seen"].to_numpy(np.float64)
     below = total + 0.5 * (distinct + 1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per document with all that common words and bytes give, and one per document and rarer word."""
-        trie = compile_trie(codes, sizes)
         keys, seen = known
         keys, seen = np.append(keys, np.iinfo(np.int64).max), np.append(seen, 0)
         end_seen = float(seen[keys == END_TOKEN].sum())
@@ -142,8 +187,8 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                 w = _lower_words(texts.slice(a, b - a))
                 own = ids.slice(a, b - a)
                 code, first = byte_codes(w)
-                sums = np.append(0, np.cumsum(trie[code], dtype=np.float64))
-                bytes_score = np.diff(sums[np.append(first, len(code))])
+                distinct, at = np.unique(code, return_inverse=True)
+                bytes_score = np.add.reduceat(trie.log10_probability(distinct)[at], first)
                 text, words_here = w.text_of_word(), w.hash.view(np.int64)
                 at = np.searchsorted(keys, words_here)
                 hit = (keys[at] == words_here) & (seen[at] > 0)

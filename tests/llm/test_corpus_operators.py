@@ -159,10 +159,37 @@ def test_word_model_equals_plain_counts(odd):
     assert language_model.score(odd, training.limit(0)).filter("n_known > 0 OR score > 0").count() == 0
 
 
-def test_byte_model_is_a_distribution_and_prefers_its_language(docs_of):
-    codes, counts = np.unique(np.random.default_rng(3).integers(97, 102, 300) * 65793, return_counts=True)
-    trie = 10.0 ** language_model.compile_trie(codes, counts.astype(float)).reshape(-1, 256)
-    assert np.allclose(trie.sum(axis=1), 1, atol=1e-3)
+def test_byte_model_equals_plain_partial_matching(odd):
+    training = odd.filter("doc_id % 3 != 1")
+    seen = defaultdict(Counter)
+    for r in training.collect():
+        data = bytes(4) + lower(r.text).encode() + bytes(1)
+        for i in range(4, len(data)):
+            for length in range(5):
+                seen[data[i - length:i]][data[i]] += 1
+
+    def probability(context: bytes, symbol: int) -> float:
+        excluded, p = set(), 1.0
+        for length in range(4, -1, -1):
+            after = seen[context[4 - length:]]
+            left = {s: n for s, n in after.items() if s not in excluded}
+            below = sum(left.values()) + len(left)
+            if symbol in left:
+                return p * left[symbol] / below
+            p *= len(left) / below if left else 1
+            excluded |= set(after)
+        return p / (256 - len(excluded))
+
+    assert all(math.isclose(sum(probability(c, s) for s in range(256)), 1) for c in (b"kalo", b"\0\0\0\0", b"q#zu", b"word"))
+    want = []
+    for r in odd.collect():
+        data = bytes(4) + lower(r.text).encode() + bytes(1)
+        want.append(sum(math.log10(probability(data[i - 4:i], data[i])) for i in range(4, len(data))))
+    got = sorted(r.score for r in language_model.score(odd, training).collect())
+    assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(got, sorted(want), strict=True))
+
+
+def test_byte_model_prefers_its_language(docs_of):
     docs = docs_of([prose(200, i) for i in range(20)] + ["zq " * 300])
     rows = {r.doc_id: r.score / r.n_tokens for r in language_model.score(docs, docs.filter("doc_id < 15")).collect()}
     assert rows[20] < 0 and all(rows[i] < 0 for i in range(20))
