@@ -4,8 +4,9 @@
 a trie of byte contexts of up to four bytes.  A byte that its context has not seen is
 reached by an escape, whose probability is estimated from the number of distinct
 bytes seen there, and the shorter context then excludes the symbols already ruled
-out.  Sequences of all training bytes are counted in Spark; the trie keeps the contexts
-above a fixed share of all bytes, at most ``CONTEXTS`` of each length.
+out.  Sequences of all training bytes are counted in Spark, and every context counts,
+however rare.  Contexts above a fixed share of all bytes, at most ``CONTEXTS`` of each
+length, travel with the tasks; all others stay in a table that is joined.
 
 ``base_score`` is a smoothed word model.  Word counts grow with the corpus and are
 never gathered in one place: words above a fixed share of all tokens, at most
@@ -23,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hapstats.llm.lineage import cut
@@ -93,8 +94,20 @@ class ByteTrie:
             levels.append((np.append(keys, last), np.append(counts, 0), np.append(contexts, last), np.pad(figures, ((0, 0), (0, 1)))))
         return cls(levels)
 
-    def log10_probability(self, codes: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each code after the bytes before it."""
+    def known(self, codes: np.ndarray) -> np.ndarray:
+        """Length of the longest context of each code that the trie holds, -1 if it holds none."""
+        longest = np.full(len(codes), -1)
+        for length, (_, _, contexts, _) in enumerate(self.levels):
+            wanted = (codes & _last_bytes(length + 1)) >> 8
+            longest[contexts[np.searchsorted(contexts, wanted)] == wanted] = length
+        return longest
+
+    def log10_probability(self, codes: np.ndarray, rarer: np.ndarray | None = None) -> np.ndarray:
+        """log10 probability of the last byte of each code after the bytes before it.
+
+        ``rarer`` has, by length and for each code, the three figures of a context that the
+        trie does not hold, and the count of the code's sequence there.
+        """
         out = np.zeros(len(codes))
         waiting = np.arange(len(codes))
         # What the longer context has ruled out: uses and number of its symbols.
@@ -102,8 +115,8 @@ class ByteTrie:
         for length in range(CONTEXT_BYTES, -1, -1):
             keys, counts, contexts, figures = self.levels[length]
             sequence = codes[waiting] & _last_bytes(length + 1)
-            uses, symbols, shorter = _find(contexts, figures, sequence >> 8)
-            seen = _find(keys, counts, sequence)
+            found = np.vstack([_find(contexts, figures, sequence >> 8), _find(keys, counts, sequence)])
+            uses, symbols, shorter, seen = found if rarer is None else found + rarer[length][:, waiting]
             left = symbols - ruled_symbols
             total = uses - ruled_uses + left
             # A context that is unknown, or has no symbol left, leaves the choice to the shorter one.
@@ -149,18 +162,60 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(True, np.array([END_TOKEN]), np.array([texts_seen]))
 
 
-def _trie(sequences: DataFrame) -> ByteTrie:
-    """The trie of counted five-byte sequences (key, n), without contexts below the fixed share of all bytes."""
-    total = int(sequences.agg(F.sum("n")).first()[0] or 0)
-    levels = F.explode(F.array(*[F.struct(F.lit(i).alias("level"), F.col("key").bitwiseAND(F.lit(_last_bytes(i + 1)).cast("long")).alias("key"))
-                                 for i in range(CONTEXT_BYTES + 1)]))
-    nodes = sequences.select("n", levels.alias("l")).groupBy("l.level", "l.key").agg(F.sum("n").alias("n"))
-    # A context has at most 256 next bytes.
-    uses = F.sum("n").over(Window.partitionBy("level", F.shiftright("key", 8)))
-    kept = nodes.withColumn("uses", uses).filter(F.col("uses") > total // CONTEXTS).select("level", "key", "n").toPandas()
+def _contexts(sequences: DataFrame) -> DataFrame:
+    """Every context of the counted five-byte sequences (key, n): level, context, its three figures, and counts by next byte."""
+    def last(n: int) -> Column:
+        return F.col("key").bitwiseAND(F.lit(_last_bytes(n)).cast("long"))
+
+    levels = F.explode(F.array(*[F.struct(F.lit(i).alias("level"), last(i + 1).alias("key"), last(i).alias("shorter")) for i in range(CONTEXT_BYTES + 1)]))
+    nodes = sequences.select("n", levels.alias("l")).groupBy("l.level", "l.key", "l.shorter").agg(F.sum("n").alias("n"))
+    # A sequence is preceded by at most 256 different bytes, and a context has at most 256 next bytes.
+    nodes = nodes.withColumn("shorter", F.sum("n").over(Window.partitionBy("level", "shorter")))
+    return nodes.groupBy("level", F.shiftright("key", 8).alias("context")).agg(
+        F.sum("n").alias("uses"), F.count("*").alias("symbols"), F.sum("shorter").alias("shorter"),
+        F.map_from_entries(F.collect_list(F.struct(F.col("key").bitwiseAND(F.lit(255).cast("long")), "n"))).alias("next"))
+
+
+def _trie(contexts: DataFrame) -> ByteTrie:
+    """The trie of the given contexts."""
+    nodes = contexts.select("level", "context", F.explode("next").alias("byte", "n"))
+    kept = nodes.select("level", (F.col("context") * 256 + F.col("byte")).alias("key"), "n").toPandas()
     return ByteTrie.build(*(kept[c].to_numpy(np.int64) for c in ("level", "key", "n")))
 
 
+def _rarer_codes(docs: DataFrame, contexts: DataFrame, trie: ByteTrie) -> DataFrame:
+    """log10 probability (value) of each code of the texts whose longest context is not in the trie; key is the code's complement."""
+    def unknown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0)
+            for a, b in blocks(texts):
+                codes = np.unique(byte_codes(_lower_words(texts.slice(a, b - a)))[0])
+                known = trie.known(codes)
+                rare = known < CONTEXT_BYTES
+                yield pa.RecordBatch.from_arrays([pa.array(codes[rare]), pa.array(known[rare].astype(np.int32))], names=["code", "known"])
+
+    def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, found = batch.column("code").to_numpy(), batch.column("found")
+            at = np.repeat(np.arange(len(codes)), found.value_lengths().to_numpy(zero_copy_only=False))
+            figures = found.flatten().flatten()
+            rarer = np.zeros((CONTEXT_BYTES + 1, len(figures) - 1, len(codes)))
+            for i, figure in enumerate(figures[1:]):
+                rarer[figures[0].to_numpy(), i, at] = figure.to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(~codes), pa.array(trie.log10_probability(codes, rarer))], names=["key", "value"])
+
+    codes = docs.select("text").mapInArrow(unknown, "code long, known int").distinct()
+    sequence = F.col("code").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), 8 * (F.col("level") + 1)) - 1)
+    wanted = (codes.select("code", F.explode(F.sequence(F.col("known") + 1, F.lit(CONTEXT_BYTES))).alias("level"))
+              .withColumn("context", F.shiftright(sequence, 8)))
+    seen = F.col("next")[F.col("code").bitwiseAND(F.lit(255).cast("long"))]
+    figures = [F.coalesce(c, F.lit(0)).cast("long").alias(name)
+               for name, c in (("uses", F.col("uses")), ("symbols", F.col("symbols")), ("shorter", F.col("shorter")), ("seen", seen))]
+    return (wanted.join(contexts, ["level", "context"], "left")
+            .groupBy("code").agg(F.collect_list(F.struct("level", *figures)).alias("found"))
+            .mapInArrow(valued, "key long, value double"))
+
+
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Per document: doc_id, n_tokens, n_known, train_tokens, base_score and score (both log10).
 
@@ -172,12 +227,16 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, distinct = (int(x or 0) for x in words.agg(F.sum("seen"), F.count("*")).first())
     # Fewer than COMMON_WORDS words can each have that share of all tokens.
     common = words.filter(F.col("seen") > total // COMMON_WORDS).toPandas().sort_values("key")
-    trie = _trie(counts.filter("NOT is_word").select("key", "n"))
+    contexts = cut(_contexts(counts.filter("NOT is_word").select("key", "n")))
+    frequent = F.col("uses") > int(contexts.filter("level = 0").agg(F.sum("uses")).first()[0] or 0) // CONTEXTS
+    trie = _trie(contexts.filter(frequent))
+    values = (words.select("key", "seen", F.lit(None).cast("double").alias("value"))
+              .unionByName(_rarer_codes(docs, contexts.filter(~frequent), trie), allowMissingColumns=True))
     known = common["key"].to_numpy(np.int64), common["seen"].to_numpy(np.float64)
     below = total + 0.5 * (distinct + 1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per document with all that common words and bytes give, and one per document and rarer word."""
+        """One row per document with all that common words and bytes give, and one per document and rarer word or code."""
         keys, seen = known
         keys, seen = np.append(keys, np.iinfo(np.int64).max), np.append(seen, 0)
         end_seen = float(seen[keys == END_TOKEN].sum())
@@ -188,34 +247,43 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                 own = ids.slice(a, b - a)
                 code, first = byte_codes(w)
                 distinct, at = np.unique(code, return_inverse=True)
-                bytes_score = np.add.reduceat(trie.log10_probability(distinct)[at], first)
+                local = trie.known(distinct) == CONTEXT_BYTES
+                value = np.zeros(len(distinct))
+                value[local] = trie.log10_probability(distinct[local])
+                bytes_score = np.add.reduceat(value[at], first)
+                rarer = np.flatnonzero(~local[at])
                 text, words_here = w.text_of_word(), w.hash.view(np.int64)
                 at = np.searchsorted(keys, words_here)
                 hit = (keys[at] == words_here) & (seen[at] > 0)
                 value = np.log10((seen[at[hit]] + 0.5) / below)
                 rows = np.arange(w.texts, dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays([
-                    own, doc_ids.slice(a, b - a), pa.array(mix(rows + np.uint64(a) + np.uint64(own[0].as_py())).view(np.int64)), pa.array(np.zeros(w.texts, np.int32)),
+                    own, doc_ids.slice(a, b - a), pa.array(mix(rows + np.uint64(a) + np.uint64(own[0].as_py())).view(np.int64)), pa.array(np.zeros(w.texts, np.int32)), pa.array(np.zeros(w.texts, np.int32)),
                     pa.array(np.diff(w.first) + 1), pa.array(np.bincount(text[hit], minlength=w.texts) + int(end_seen > 0)),
                     pa.array(np.bincount(text[hit], value, w.texts) + np.log10((end_seen + 0.5) / below)), pa.array(bytes_score)],
-                    names=["row", "doc_id", "key", "times", "tokens", "known", "base", "bytes"])
+                    names=["row", "doc_id", "key", "times", "codes", "tokens", "known", "base", "bytes"])
                 rare_text, rare = text[~hit], w.hash[~hit]
                 _, pick, times = np.unique(mix(rare + rare_text.astype(np.uint64) * np.uint64(0xA0761D6478BD642F)), return_index=True, return_counts=True)
-                none = pa.nulls(len(pick), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [own.take(pa.array(rare_text[pick])), pa.nulls(len(pick), doc_ids.type), pa.array(rare[pick].view(np.int64)), pa.array(times.astype(np.int32)),
-                     none, none, none.cast(pa.float64()), none.cast(pa.float64())],
-                    names=["row", "doc_id", "key", "times", "tokens", "known", "base", "bytes"])
+                # A code has 40 bits, and a block has far fewer than 2**23 texts.
+                pairs, uses = np.unique((np.searchsorted(first, rarer, side="right") - 1) << 40 | code[rarer], return_counts=True)
+                for text_of, key, words_there, codes_there in (
+                        (rare_text[pick], rare[pick].view(np.int64), times, np.zeros(len(pick))),
+                        (pairs >> 40, ~(pairs & _last_bytes(5)), np.zeros(len(pairs)), uses)):
+                    none = pa.nulls(len(key), pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [own.take(pa.array(text_of)), pa.nulls(len(key), doc_ids.type), pa.array(key), pa.array(words_there.astype(np.int32)),
+                         pa.array(codes_there.astype(np.int32)), none, none, none.cast(pa.float64()), none.cast(pa.float64())],
+                        names=["row", "doc_id", "key", "times", "codes", "tokens", "known", "base", "bytes"])
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     parts = numbered.mapInArrow(
-        scored, f"row long, doc_id {kind}, key long, times int, tokens long, known long, base double, bytes double")
+        scored, f"row long, doc_id {kind}, key long, times int, codes int, tokens long, known long, base double, bytes double")
     seen = F.coalesce("seen", F.lit(0))
-    sums = (parts.join(words, "key", "left").groupBy("row").agg(
+    sums = (parts.join(values, "key", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.sum("tokens").alias("n_tokens"),
         (F.sum("known") + F.sum(F.when(seen > 0, F.col("times")).otherwise(0))).alias("n_known"),
         (F.sum("base") + F.sum(F.col("times") * F.log10((seen + 0.5) / F.lit(below)))).alias("base_score"),
-        F.sum("bytes").alias("score")))
+        (F.sum("bytes") + F.sum(F.col("codes") * F.coalesce("value", F.lit(0.0)))).alias("score")))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
 from hapstats.llm import components, decontamination, language_model, line_dedup, simhash, suffixes
@@ -159,7 +160,10 @@ def test_word_model_equals_plain_counts(odd):
     assert language_model.score(odd, training.limit(0)).filter("n_known > 0 OR score > 0").count() == 0
 
 
-def test_byte_model_equals_plain_partial_matching(odd):
+@pytest.mark.parametrize("sent", [language_model.CONTEXTS, 40, 1])
+def test_byte_model_equals_plain_partial_matching(odd, monkeypatch, sent):
+    # However few contexts travel with the tasks, the rarer ones count as well.
+    monkeypatch.setattr(language_model, "CONTEXTS", sent)
     training = odd.filter("doc_id % 3 != 1")
     seen = defaultdict(Counter)
     for r in training.collect():
