@@ -4,13 +4,17 @@ Only suffixes at content-selected positions are kept: a position is an anchor if
 the hash of the ``SEED_WORDS`` words that start there is the lowest in some window
 of neighbouring positions.  Equal passages select equal anchors, and every passage
 of at least ``MIN_WORDS`` words holds one whose seed lies inside it.  The anchors
-whose seed occurs once are dropped.  The suffixes at the others are sorted, and
-each is compared with its neighbours in that order to extend the match to the
-right and to the left.  Overlapping matches of a document form one passage.
-
-The sort is a range partitioning over the whole suffix and its place, so a passage
-that a third of all documents share is spread over many tasks.  Words are compared
-by 64-bit hashes of the seed and 32-bit hashes of the words around it.
+whose seed occurs once are dropped.  The others are sorted by the seed and the words
+after it, and again by the seed and the words before it.  Suffixes that share a
+number of words are then next to each other, which gives the longest match on each
+side, and the longest one with an earlier place.  Overlapping matches of a document
+form one passage, and overlapping matches with earlier places its removable parts.
+
+The sort is a range partitioning over the words and their place, so a passage that
+a third of all documents share is spread over many tasks.  Sorted rows are compared
+in stretches; what a stretch shares with those around it follows from its two outer
+rows.  Words are compared by 64-bit hashes of the seed and 32-bit hashes of the
+words around it.
 
 Null, empty and short texts have no passages.  Rows that share a doc_id count as
 one document; rows without one are left out.
@@ -18,11 +22,13 @@ one document; rows without one are left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hapstats.llm.lineage import cut
@@ -32,9 +38,9 @@ MIN_WORDS = 50
 SEED_WORDS = 32
 #: Words on each side of a seed in which a match may end before the next anchor takes over.
 REACH = MIN_WORDS - SEED_WORDS
-#: Neighbours on each side in suffix order that a suffix is compared with.
-NEIGHBOURS = 4
-ORDER = ("seed", "after", "before", "doc_id", "start")
+#: Sorted rows that are compared at once.
+STRETCH_ROWS = 1 << 17
+ORDER = ("ahead", "seed", "words", "doc_id", "start")
 
 
 def _slide(pick: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
@@ -74,17 +80,16 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffixes at the given starts: the seed, and the words after and before it."""
+    """Two rows for each given start: the seed with the words after it (ahead), and with those before it."""
     for batch in batches:
-        ids, texts, starts, firsts = (batch.column(c) for c in ("doc_id", "text", "starts", "firsts"))
+        ids, texts, starts = (batch.column(c) for c in ("doc_id", "text", "starts"))
         for a, b in blocks(texts):
             w = word_table(texts.slice(a, b - a))
-            rows, own = starts.slice(a, b - a), firsts.slice(a, b - a)
+            rows = starts.slice(a, b - a)
             text = np.repeat(np.arange(b - a), rows.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
             at = w.first[text] + rows.flatten().to_numpy(zero_copy_only=False)
-            first = own.flatten().to_numpy(zero_copy_only=False)
             held = at + SEED_WORDS <= w.first[text + 1]
-            text, at, first = text[held], at[held], first[held]
+            text, at = text[held], at[held]
             run_at, runs = w.runs(SEED_WORDS)
             seeds = runs[np.searchsorted(run_at, at)]
             # Zero marks "no word here" and never matches.
@@ -97,10 +102,11 @@ def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 return pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * REACH), len(at), [None, pa.py_buffer(data)]).cast(pa.binary())
 
             reach = np.arange(REACH)
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(a + text)), pa.array((at - w.first[text]).astype(np.int32)), pa.array(first.astype(bool)),
-                 pa.array(seeds.view(np.int64)), around(SEED_WORDS + reach), around(-1 - reach)],
-                names=["doc_id", "start", "first", "seed", "after", "before"])
+            for ahead, offsets in ((True, SEED_WORDS + reach), (False, -1 - reach)):
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(a + text)), pa.array((at - w.first[text]).astype(np.int32)), pa.array(np.full(len(at), ahead)),
+                     pa.array(seeds.view(np.int64)), around(offsets)],
+                    names=["doc_id", "start", "ahead", "seed", "words"])
 
 
 def _words_around(column: pa.Array) -> np.ndarray:
@@ -108,90 +114,156 @@ def _words_around(column: pa.Array) -> np.ndarray:
     return np.frombuffer(fixed.buffers()[1], np.uint32)[fixed.offset * REACH:(fixed.offset + len(fixed)) * REACH].reshape(-1, REACH)
 
 
-def _shared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Length of the common start of each pair of rows."""
-    return np.cumprod((x == y) & (x != 0), axis=1).sum(axis=1)
-
-
-def _compare(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Words by which each suffix matches one of its neighbours before and after the seed."""
-    seed = batch.column("seed").to_numpy()
-    after, before = _words_around(batch.column("after")), _words_around(batch.column("before"))
-    left, right = np.zeros(len(seed), np.int64), np.zeros(len(seed), np.int64)
-    for step in range(1, min(NEIGHBOURS, len(seed) - 1) + 1):
-        same = np.flatnonzero(seed[step:] == seed[:-step])
-        for words, most in ((after, right), (before, left)):
-            n = _shared(words[same], words[same + step])
-            most[same] = np.maximum(most[same], n)
-            most[same + step] = np.maximum(most[same + step], n)
-    return left, right
+def _levels(ahead: np.ndarray, seed: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What each row shares with the next one: 0 for nothing, 1 for the seed, and 1 more for each word next to it."""
+    same = (ahead[1:] == ahead[:-1]) & (seed[1:] == seed[:-1])
+    shared = np.cumprod((words[1:] == words[:-1]) & (words[1:] != 0), axis=1, dtype=np.int8).sum(axis=1)
+    return np.where(same, 1 + shared, 0)
+
+
+def _compare(rows: pa.RecordBatch, stretch: int) -> pa.RecordBatch:
+    """Levels that each row of a stretch shares with any other, with an earlier place, and with the first and last row."""
+    n = len(rows)
+    ahead, seed = rows.column("ahead").to_numpy(zero_copy_only=False), rows.column("seed").to_numpy()
+    level = _levels(ahead, seed, _words_around(rows.column("words")))
+    place = pa.compute.rank(rows.column("doc_id"), tiebreaker="dense").to_numpy().astype(np.int64) << 32 | rows.column("start").to_numpy()
+    earlier = np.zeros(n, np.int32)
+    for k in range(1, level.max(initial=0) + 1):
+        # Rows that share level k stand together.
+        first = np.append(0, np.flatnonzero(level < k) + 1)
+        earlier += place > np.repeat(np.minimum.reduceat(place, first), np.diff(np.append(first, n)))
+    outer = np.zeros(n, bool)
+    outer[[0, -1]] = True
+    keep = pa.array(outer)
+    to_first = np.minimum.accumulate(np.append(LEVELS, level))
+    to_last = np.minimum.accumulate(np.append(LEVELS, level[::-1]))[::-1]
+    counts = np.maximum(np.append(0, level), np.append(level, 0)), earlier, to_first, to_last
+    return pa.RecordBatch.from_arrays(
+        [rows.column("doc_id"), rows.column("start"), rows.column("ahead"), pa.array(np.full(n, stretch)), pa.array(np.arange(n, dtype=np.int32)),
+         *[pa.array(c.astype(np.int32)) for c in counts],
+         pa.compute.if_else(keep, rows.column("seed"), None), pa.compute.if_else(keep, rows.column("words"), None)],
+        names=["doc_id", "start", "ahead", "stretch", "at", "any", "earlier", "to_first", "to_last", "seed", "words"])
+
+
+MATCH = "start int, ahead boolean, stretch long, at int, any int, earlier int, to_first int, to_last int, seed long, words binary"
+#: The seed and all words next to it.
+LEVELS = 1 + REACH
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of sorted suffixes; the outermost of a partition keep their words, to be compared across partitions."""
-    held, opening = None, True
-
-    def emit(rows: pa.RecordBatch, skip: int, last: bool) -> pa.RecordBatch:
-        left, right = _compare(rows)
-        edge = np.zeros(len(left), bool)
-        if opening:
-            edge[:NEIGHBOURS] = True
-        if last:
-            edge[-NEIGHBOURS:] = True
-        start = rows.column("start").to_numpy()
-        keep = pa.array(~edge)
-        words = [pa.compute.if_else(keep, None, rows.column(c)) for c in ("seed", "after", "before")]
-        out = pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), pa.array(start), rows.column("first"), pa.array((start - left).astype(np.int32)),
-             pa.array((start + SEED_WORDS + right).astype(np.int32)), *words],
-            names=["doc_id", "start", "first", "begin", "end", "seed", "after", "before"])
-        return out.slice(skip)
-
+    """Compare the sorted rows of a partition in stretches, numbered in sort order."""
+    stretch, held = TaskContext.get().partitionId() << 32, []
     for batch in batches:
-        if not len(batch):
-            continue
-        if held is None:
-            held = batch
-            continue
-        # The last rows of a batch are compared again together with the next one.
-        yield emit(held, 0, False)
-        opening = False
-        tail = held.slice(max(0, len(held) - NEIGHBOURS))
-        held = pa.Table.from_batches([tail, batch]).combine_chunks().to_batches()[0]
-    if held is not None:
-        yield emit(held, 0, True)
-
-
-MATCH = "start int, first boolean, begin int, end int, seed long, after binary, before binary"
+        held.append(batch)
+        if sum(map(len, held)) >= STRETCH_ROWS:
+            yield _compare(pa.Table.from_batches(held).combine_chunks().to_batches()[0], stretch)
+            stretch, held = stretch + 1, []
+    if sum(map(len, held)):
+        yield _compare(pa.Table.from_batches(held).combine_chunks().to_batches()[0], stretch)
+
+
+def _beyond(matches: DataFrame) -> DataFrame:
+    """Per stretch and level: the earliest place before it that its first row shares, and the earliest after it that its last row shares."""
+    place = F.struct("doc_id", "start")
+    least = [F.array(*[F.min(F.when(F.col(to) >= k, place)) for k in range(1, LEVELS + 1)]).alias(to) for to in ("to_first", "to_last")]
+    outer = F.sort_array(F.collect_list(F.when(F.col("seed").isNotNull(), F.struct("at", "ahead", "seed", "words", "to_first"))))
+    # One row for each stretch of many thousand.
+    rows = matches.groupBy("stretch").agg(*least, outer.alias("outer")).orderBy("stretch").collect()
+    ends = [r.outer[i] for r in rows for i in (0, -1)]
+    words = np.frombuffer(b"".join(bytes(e.words) for e in ends), np.uint32).reshape(-1, REACH)
+    level = _levels(np.array([e.ahead for e in ends]), np.array([e.seed for e in ends]), words)[1::2]
+
+    def carried(order: range, far: str, border: Callable[[int], int]) -> list[list]:
+        """Pass the earliest places on from stretch to stretch."""
+        out: list[list] = [[None] * LEVELS for _ in rows]
+        for before, i in zip(order, order[1:]):
+            across = rows[before].outer[-1].to_first
+            for k in range(border(i)):
+                known = [rows[before][far][k], out[before][k] if k < across else None]
+                out[i][k] = min((x for x in known if x is not None), default=None)
+        return out
+
+    n = len(rows)
+    left = carried(range(n), "to_last", lambda i: level[i - 1])
+    right = carried(range(n - 1, -1, -1), "to_first", lambda i: level[i])
+    kind = f"array<struct<doc_id:{matches.schema['doc_id'].dataType.simpleString()},start:int>>"
+    return matches.sparkSession.createDataFrame([(r.stretch, a, b) for r, a, b in zip(rows, left, right)], f"stretch long, left {kind}, right {kind}")
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
+    """Overlapping and touching spans as one, if it has the length of a passage."""
+    out: list[list[int]] = []
+    for begin, end in sorted(spans):
+        if out and begin <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([begin, end])
+    return [x for x in out if x[1] - x[0] >= MIN_WORDS]
+
+
+def parts(spans: list[tuple[int, int]], earlier: list[tuple[int, int]]) -> list[tuple[int, int, bool]]:
+    """Passages of a document, split where text with an earlier copy begins and ends."""
+    out, copies = [], _merged(earlier)
+    for begin, end in _merged(spans):
+        for a, b in copies:
+            if begin <= a and b <= end:
+                out += [(begin, a, False)] * (begin < a) + [(a, b, True)]
+                begin = b
+        out += [(begin, end, False)] * (begin < end)
+    return out
+
+
+def _part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, found = batch.column("doc_id"), batch.column("spans")
+        ends = np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False)).tolist()
+        begin, end, earlier_begin, earlier_end = (x.to_pylist() for x in found.flatten().flatten())
+        rows = []
+        for i, (a, b) in enumerate(zip([0, *ends], ends)):
+            earlier = [x for x in zip(earlier_begin[a:b], earlier_end[a:b]) if x[0] is not None]
+            rows += [(i, *part) for part in parts(list(zip(begin[a:b], end[a:b])), earlier)]
+        at, begins, stops, removable = zip(*rows) if rows else ([], [], [], [])
+        yield pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(at, pa.int64())), pa.array(begins, pa.int32()), pa.array(stops, pa.int32()), pa.array(removable, pa.bool_())],
+            names=["doc_id", "begin_word", "end_word", "removable"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least 50 words that occur more than once: doc_id, begin_word, end_word, removable.
 
     Words are counted from zero and ``end_word`` is the first word after the
-    passage.  ``removable`` is false if any part of the passage is its first
-    occurrence, so removing all others leaves one copy of everything.
+    passage.  A passage is split where it changes between text that has an earlier
+    copy of at least 50 words, which is ``removable``, and text that has none, so
+    removing all removable parts leaves one copy of everything.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
     found = docs.mapInArrow(_anchor_rows, f"doc_id {kind}, start int, seed long")
     # Stored, so that the join below shuffles both sides anew and Spark can split the rows of a very common passage.
-    seeds = cut(found.groupBy("seed").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("origin"))
-                .filter("n > 1").select("seed", "origin"))
-    starts = (found.join(seeds, "seed")
-              .groupBy("doc_id").agg(F.collect_list(F.struct("start", (F.struct("doc_id", "start") == F.col("origin")).alias("first"))).alias("s"))
-              .select("doc_id", F.col("s.start").alias("starts"), F.col("s.first").alias("firsts")))
-    suffixes = docs.join(starts, "doc_id").mapInArrow(
-        _context_rows, f"doc_id {kind}, start int, first boolean, seed long, after binary, before binary")
+    seeds = cut(found.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed"))
+    starts = found.join(seeds, "seed").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    suffixes = docs.join(starts, "doc_id").mapInArrow(_context_rows, f"doc_id {kind}, start int, ahead boolean, seed long, words binary")
     matches = cut(suffixes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).mapInArrow(_matches, f"doc_id {kind}, {MATCH}"))
-    # A few rows per partition, so one task can compare them.
-    edges = (matches.filter("seed IS NOT NULL").select("doc_id", "start", "first", "seed", "after", "before")
-             .repartition(1).sortWithinPartitions(*ORDER).mapInArrow(_matches, f"doc_id {kind}, {MATCH}"))
-    spans = matches.unionByName(edges).select("doc_id", "first", "begin", "end")
-    in_text = Window.partitionBy("doc_id").orderBy("begin", "end")
-    earlier = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    return (spans.withColumn("opens", F.coalesce(F.col("begin") > earlier, F.lit(True)).cast("int"))
-            .withColumn("passage", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("doc_id", "passage")
-            .agg(F.min("begin").alias("begin_word"), F.max("end").alias("end_word"), (~F.max("first")).alias("removable"))
-            .filter(F.col("end_word") - F.col("begin_word") >= MIN_WORDS).drop("passage"))
+
+    def shared(places: str, to: str) -> Column:
+        return F.slice(places, F.lit(1), F.col(to))
+
+    def count(places: Column, earlier: bool) -> Column:
+        own = F.struct("doc_id", "start")
+        return F.size(F.filter(places, lambda x: x.isNotNull() & (x < own) if earlier else x.isNotNull()))
+
+    around = shared("left", "to_first"), shared("right", "to_last")
+    levels = (matches.join(F.broadcast(_beyond(matches)), "stretch")
+              .select("doc_id", "start", "ahead", F.greatest("any", *[count(x, False) for x in around]).alias("any"),
+                      F.greatest("earlier", *[count(x, True) for x in around]).alias("earlier")))
+
+    def span(level: str) -> list[Column]:
+        """The seed and the shared words on one side of it; null without a match."""
+        begin = F.when(F.col("ahead"), F.col("start")).otherwise(F.col("start") - F.col(level) + 1)
+        end = F.col("start") + SEED_WORDS + F.when(F.col("ahead"), F.col(level) - 1).otherwise(0)
+        return [F.when(F.col(level) > 0, x) for x in (begin, end)]
+
+    names = ("begin", "end", "earlier_begin", "earlier_end")
+    spans = F.struct(*[c.alias(name) for name, c in zip(names, span("any") + span("earlier"))])
+    return (levels.filter("any > 0").groupBy("doc_id").agg(F.collect_list(spans).alias("spans"))
+            .mapInArrow(_part_rows, f"doc_id {kind}, begin_word int, end_word int, removable boolean"))

@@ -143,6 +143,29 @@ def test_repeated_passages_cover_every_long_repeat(docs_of, odd):
     assert suffixes.repeated_passages(odd.limit(0)).count() == 0
 
 
+def test_later_copies_are_removable_next_to_first_occurrences(docs_of):
+    licence, body = prose(80, 101).split(), prose(90, 102).split()
+    texts = [licence, licence + body, licence + body]
+    rows = suffixes.repeated_passages(docs_of([" ".join(t) for t in texts])).collect()
+    assert sorted((r.doc_id, r.begin_word, r.end_word, r.removable) for r in rows) == [
+        (0, 0, 80, False), (1, 0, 80, True), (1, 80, 170, False), (2, 0, 170, True)]
+
+
+def test_repeats_around_a_very_common_passage_are_whole(spark, docs_of):
+    common = prose(45, 103).split()
+    texts = []
+    for i in range(600):
+        # Two documents each share the ten words before the common passage, and no others do.
+        texts.append(" ".join([f"own{i}", *(f"pair{i % 300}x{k}" for k in range(10)), *common, *(f"rest{i}x{k}" for k in range(30))]))
+    docs = docs_of(texts).repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = suffixes.repeated_passages(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.doc_id, r.begin_word, r.end_word, r.removable) for r in rows) == [(i, 1, 56, i >= 300) for i in range(600)]
+
+
 def test_word_model_equals_plain_counts(odd):
     training = odd.filter("doc_id % 3 != 1")
     seen = Counter()
