@@ -120,6 +120,12 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return pairs.union(_meeting_points(family))
 
 
+def _with_root(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Distinct fingerprints with the ``root`` of their group."""
+    roots = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, max_bits: int = 2, shingle_words: int = 3) -> DataFrame:
     """One row per document: doc_id, fingerprint, and the smallest doc_id that links of at most ``max_bits`` reach.
 
@@ -128,14 +134,17 @@ def near_duplicates(docs: DataFrame, max_bits: int = 2, shingle_words: int = 3)
     """
     prints = cut(fingerprints(docs, shingle_words=shingle_words).select("row.doc_id", "fingerprint"))
     distinct = cut(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
-    group = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    group = _with_root(distinct, max_bits)
     least = group.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return (prints.join(group.join(least, "root").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
 def one_per_group(docs: DataFrame, max_bits: int = 2, shingle_words: int = 3) -> DataFrame:
-    """The documents with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs, max_bits, shingle_words).filter("doc_id = component_id OR component_id IS NULL")
-    return docs.join(kept.select("doc_id").distinct(), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """One row of each group of near duplicates: one with the smallest id, or any if none has an id."""
+    # Stored, so that a row keeps its number.
+    rows = cut(fingerprints(docs, shingle_words=shingle_words).withColumn("number", F.monotonically_increasing_id()))
+    place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "number")
+    distinct = cut(rows.select("fingerprint", place.alias("place")).groupBy("fingerprint").agg(F.min("place").alias("first")))
+    kept = _with_root(distinct, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -74,6 +74,12 @@ def test_near_duplicates_name_the_smallest_id(odd):
     assert simhash.one_per_group(odd).columns == odd.columns
 
 
+def test_one_row_of_each_group_stays(docs_of):
+    a, b, c = (prose(100, i) for i in (111, 112, 113))
+    docs = docs_of([a, a, a, b, b, c, a], ids=[1, 1, 2, None, None, 3, None])
+    assert sorted((r.doc_id or 0, r.text) for r in simhash.one_per_group(docs).collect()) == [(0, b), (1, a), (3, c)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (200, 201), (201, 200)]
     rows = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
