@@ -16,11 +16,12 @@ stay bounded, and each block reads the documents once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hapstats.llm.words import ascii_lower, blocks, word_table
@@ -86,12 +87,11 @@ class ItemIndex:
         return found
 
 
-def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """One row per document and benchmark item that it contains: doc_id, item_id, containment."""
+def _searches(items: DataFrame, threshold: float, block_items: int) -> Iterator[tuple[list, Column]]:
+    """For each block of items: their ids, and the matches of the column ``text``."""
     items = items.select("item_id", "text").distinct()
     n_blocks = max(1, -(-items.count() // block_items))
-
-    def search(block: int) -> DataFrame:
+    for block in range(n_blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).orderBy("item_id", "text").toPandas()
         index = ItemIndex([t if isinstance(t, str) else None for t in rows["text"]], threshold)
 
@@ -100,16 +100,22 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD
             kind = pa.list_(pa.struct([("item", pa.int32()), ("containment", pa.float64())]))
             return pa.array((m for a, b in blocks(texts) for m in index.matches(texts.slice(a, b - a))), kind)
 
+        yield [None if x != x else x for x in rows["item_id"].tolist()], matches.asNondeterministic()("text")
+
+
+def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """One row per document and benchmark item that it contains: doc_id, item_id, containment."""
+    def hits(item_ids: list, matches: Column) -> DataFrame:
         ids = docs.sparkSession.createDataFrame(
-            [(i, None if x != x else x) for i, x in enumerate(rows["item_id"].tolist())],
-            f"item int, item_id {items.schema['item_id'].dataType.simpleString()}")
-        hits = docs.select("doc_id", F.explode(matches.asNondeterministic()("text")).alias("m")).select("doc_id", "m.*")
-        return hits.join(F.broadcast(ids), "item").select("doc_id", "item_id", "containment")
+            list(enumerate(item_ids)), f"item int, item_id {items.schema['item_id'].dataType.simpleString()}")
+        found = docs.select("doc_id", F.explode(matches).alias("m")).select("doc_id", "m.*")
+        return found.join(F.broadcast(ids), "item").select("doc_id", "item_id", "containment")
 
-    return reduce(DataFrame.unionByName, map(search, range(n_blocks)))
+    return reduce(DataFrame.unionByName, (hits(*search) for search in _searches(items, threshold, block_items)))
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that contain no benchmark item."""
-    leaks = contaminated(docs, items, threshold).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["leaked"], "left_anti")
+def without_benchmark(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """The documents that contain no benchmark item, each judged by its own text."""
+    for _, matches in _searches(items, threshold, block_items):
+        docs = docs.filter(F.size(matches) == 0)
+    return docs

@@ -119,6 +119,15 @@ def test_short_items_are_found_inside_long_documents(spark, docs_of, odd):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4]
 
 
+def test_leaks_go_from_documents_without_id(spark, docs_of):
+    first, second = prose(20, 121), prose(20, 122)
+    docs = docs_of([first, second, prose(50, 123), None, f"see {second}"], ids=[None, None, None, None, 4])
+    items = spark.createDataFrame([(1, first), (2, second)], "item_id int, text string")
+    for block_items in (20_000, 1):
+        kept = decontamination.without_benchmark(docs, items, block_items=block_items).collect()
+        assert {r.text for r in kept} == {prose(50, 123), None}
+
+
 def test_containment_equals_brute_force(spark, docs_of):
     words = prose(400, 7).split()
     items = [" ".join(words[i:i + 20 + i % 30]) for i in range(0, 300, 10)]
