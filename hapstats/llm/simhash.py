@@ -11,7 +11,8 @@ Keys shared by many fingerprints (a large family of near copies) are never
 paired up.  Fingerprints at distance two or less have a common point at distance
 one or less, so each member of such a family names those points and members that
 meet at a point are linked to the smallest of them.  That is as exact as pairs,
-with rows in proportion to the family.  For more than two bits the step repeats.
+with rows in proportion to the family.  It holds for up to two bits, the most that
+``max_bits`` allows.
 """
 
 from __future__ import annotations
