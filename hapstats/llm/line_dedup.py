@@ -1,7 +1,8 @@
 """Boilerplate lines of web sites, found by the share of a site's pages that carry them.
 
 A line is boilerplate if more than ``max_ratio`` of its site's pages have it,
-and at least ``min_pages`` pages.  Exact copies of a page count as one page.
+and at least ``min_pages`` pages.  So that small sites are cleaned too, a line on two
+or more pages is also boilerplate if most pages of its site have it.  Exact copies of a page count as one page.
 The line stays on the page with the smallest id, so no content is lost, and goes
 from all others.  Lines are compared without the blanks around them.
 
@@ -36,9 +37,10 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float =
     lines = (pages.select("site", "page", "doc_id", F.explode("lines").alias("line"))
              .groupBy("site", "line", "page").agg(F.min("doc_id").alias("keeper"))
              .groupBy("site", "line").agg(F.count("*").alias("pages"), F.min("keeper").alias("keeper"))
-             .filter(F.col("pages") >= min_pages))
+             .filter("pages > 1"))
+    common = (F.col("pages") >= min_pages) & (F.col("pages") > max_ratio * F.col("site_pages"))
     return (lines.join(totals, lines["site"].eqNullSafe(totals["site"])).drop(totals["site"])
-            .filter(F.col("pages") > max_ratio * F.col("site_pages")))
+            .filter(common | (2 * F.col("pages") > F.col("site_pages"))))
 
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:

@@ -100,6 +100,12 @@ def test_boilerplate_goes_from_all_pages_but_one(docs_of, odd):
     assert line_dedup.without_boilerplate(odd.limit(0)).count() == 0
 
 
+def test_small_sites_are_cleaned(docs_of):
+    docs = docs_of(["menu\none", "menu\ntwo", "menu\nthree\nnews", "four\nnews", "menu\nalone"], sources=["a"] * 4 + ["b"])
+    rows = {r.doc_id: r.text for r in line_dedup.without_boilerplate(docs).collect()}
+    assert rows == {0: "menu\none", 1: "two", 2: "three\nnews", 3: "four\nnews", 4: "menu\nalone"}
+
+
 def test_copies_of_a_page_count_once(docs_of):
     docs = docs_of(["the same page\nagain"] * 20 + [f"page {i}" for i in range(3)])
     assert line_dedup.boilerplate_lines(docs).count() == 0
