@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hapstats.llm import (
+    centroids,
     decontamination,
     language,
     language_model,
@@ -16,6 +19,8 @@ from hapstats.llm import (
     secrets,
     simhash,
     suffixes,
+    token_counts,
+    whitening,
 )
 
 FOLDS = 5
@@ -104,3 +109,30 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under models that never saw fold 1."""
     docs = read(spark, folder, "documents")
     return language_model.score(docs, docs.filter(fold() != 1)).withColumn("held_out", fold() == 1)
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens.
+
+    ``tokenizer`` is a tokenizer's JSON file; the default lies in the folder ``TOKENIZER_DIR``.
+    """
+    file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = token_counts.token_counts(read(spark, folder, "documents"), file)
+    return counted.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding, after three rounds of k-means."""
+    by_hash = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found = centroids.k_means(read(spark, folder, "embeddings"), by_hash, dims=64, k=16, rounds=3)
+    return found.select("row.vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, one row per component."""
+    vectors = read(spark, folder, "embeddings")
+    model = whitening.fit(vectors, dims=64, components=16)
+    found = whitening.whiten(vectors, model).select("row.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    shares = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return found.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                        "whitened", shares[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
