@@ -2,8 +2,7 @@
 
 Plan shape: one Parquet scan (filters on source_file and sample_duration pushed
 down, 13 columns read), one shuffle for the exact de-duplication, one shuffle for
-the sub-daily means; 24-hour rows pass through without grouping.  Both
-aggregates run map-side first, so a hot key (a busy site, a repeated file)
+the totals of monitor-days.  Both aggregates run map-side first, so a hot key (a busy site, a repeated file)
 is collapsed inside each task before it is shuffled.
 """
 
@@ -20,6 +19,7 @@ from hapstats.constants import (
     NG_UNIT,
     PPBC_UNIT,
     SUBDAILY_RULES,
+    SUPPORTED_DURATIONS,
     UG_UNITS,
 )
 from hapstats.functions.nulls import flag, strict_avg, strict_sum
@@ -115,9 +115,49 @@ def daily_subdaily(clean: DataFrame) -> DataFrame:
     )
 
 
+TOTAL_KEYS = (*DAILY_KEYS, "sample")
+TOTALS = ("count", "value_sum", "value_count", "limit_sum", "limit_count", "below_sum", "below_count")
+
+
+def day_totals(clean: DataFrame) -> DataFrame:
+    """Additive totals of every monitor-day: sums, and how many samples each sum holds.
+
+    Totals of disjoint sets of samples add up (:func:`added_totals`), so a delivery changes
+    them by its new samples only.  A 24-hour sample is a daily value of its own; its other
+    columns (``sample``) keep it apart from others of the same day.
+    """
+    others = F.struct(*[c for c in CLEAN_COLUMNS if c not in DAILY_KEYS])
+    sums = {"value": _substituted(), "limit": F.col("detection_limit"), "below": _below_limit().cast("bigint")}
+    return (
+        clean.select(*DAILY_KEYS, F.when(F.col("sample_duration") == DAILY_DURATION, others).alias("sample"),
+                     *[c.alias(name) for name, c in sums.items()])
+        .groupBy(*TOTAL_KEYS)
+        .agg(F.count(F.lit(1)).alias("count"),
+             *[f(name).alias(f"{name}_{what}") for name in sums for what, f in (("sum", F.sum), ("count", F.count))])
+    )
+
+
+def added_totals(totals: DataFrame) -> DataFrame:
+    """Totals of the same monitor-day added up."""
+    return totals.groupBy(*TOTAL_KEYS).agg(*[F.sum(c).alias(c) for c in TOTALS])
+
+
+def daily_values(totals: DataFrame) -> DataFrame:
+    """Daily values of complete days from the totals of all their samples."""
+    n = F.col("count")
+    return totals.where((F.col("sample_duration") == DAILY_DURATION) | _complete_day()).select(
+        *DAILY_KEYS,
+        F.when(F.col("value_count") == n, F.col("value_sum") / n).alias("avg"),
+        F.when(F.col("limit_count") > 0, F.col("limit_sum") / F.col("limit_count")).alias("avgMDL"),
+        "count",
+        F.when(F.col("below_count") == n, F.col("below_sum")).alias("nBelowMDL"),
+    )
+
+
 def daily_all(clean: DataFrame) -> DataFrame:
-    """Bag union of sub-daily daily means and 24-hour pass-through rows."""
-    return daily_subdaily(clean).unionByName(daily_24h(clean)).select(*DAILY_COLUMNS)
+    """Bag union of sub-daily daily means and 24-hour pass-through rows, from one pass over the samples."""
+    supported = clean.where(F.col("sample_duration").isin(list(SUPPORTED_DURATIONS)))
+    return daily_values(day_totals(supported)).select(*DAILY_COLUMNS)
 
 
 def concentration_ug() -> F.Column:

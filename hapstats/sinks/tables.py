@@ -13,14 +13,19 @@ import datetime as dt
 import json
 import time
 import uuid
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hapstats.sources import storage
 
 
 PART = "part"
+#: Marks rows that the table holds already while an append is worked out.
+STORED = "_stored"
 
 
 class PartitionedTable:
@@ -31,14 +36,20 @@ class PartitionedTable:
     The newest state file is the table, so readers see whole writes only, and a
     write that was stopped midway is never seen.  After ``compact_every`` appends to
     a partition, the next one rewrites that partition alone.
+
+    ``totals`` turns rows into additive totals, which every write stores beside its
+    rows.  A row is in one folder only, so the totals of all folders add up to those of
+    the table, and they become visible with the rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema, part: Column, compact_every: int = 8):
+    def __init__(self, spark: SparkSession, root: str, schema, part: Column, compact_every: int = 8,
+                 totals: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.part = part
         self.compact_every = compact_every
+        self.totals = totals
         self._number = -1
         self._folders: dict[int, list[str]] = {}
 
@@ -63,26 +74,40 @@ class PartitionedTable:
         """Partitions that the rows fall in."""
         return sorted(r[0] for r in rows.select(self.part).distinct().collect())
 
-    def read(self, parts=None) -> DataFrame:
-        """All rows, or those of the given partitions."""
+    def _stored(self, root: str, schema, parts) -> DataFrame:
         folders = self.folders()
         wanted = folders if parts is None else [p for p in parts if p in folders]
-        paths = [f"{self.root}/{f}/{PART}={p}" for p in sorted(wanted) for f in folders[p]]
+        paths = [f"{root}/{f}/{PART}={p}" for p in sorted(wanted) for f in folders[p]]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read(self, parts=None) -> DataFrame:
+        """All rows, or those of the given partitions."""
+        return self._stored(self.root, self.schema, parts)
+
+    @cached_property
+    def _totals_schema(self) -> StructType:
+        return self.totals(self.spark.createDataFrame([], self.schema)).schema
+
+    def read_totals(self, parts=None) -> DataFrame:
+        """The totals of every write, all or those of the given partitions; equal keys are still to be added up."""
+        return self._stored(f"{self.root}/_totals", self._totals_schema, parts)
 
-    def _write(self, rows: DataFrame, replaced) -> None:
+    def _write(self, rows: DataFrame, replaced, rebalance: bool = True) -> None:
         folders = {p: f for p, f in self.folders().items() if p not in replaced}
         name = f"write-{self._number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        parted = rows.withColumn(PART, self.part)
         # One partition's rows meet in few tasks, so that few files are written.
-        (rows.withColumn(PART, self.part).hint("rebalance", PART)
-         .write.partitionBy(PART).parquet(f"{self.root}/{name}"))
-        for entry in storage.list_names(self.spark, f"{self.root}/{name}", dirs=True):
-            if entry.startswith(f"{PART}="):
-                p = int(entry.split("=")[1])
-                folders[p] = [*folders.get(p, []), name]
+        (parted.hint("rebalance", PART) if rebalance else parted).write.partitionBy(PART).parquet(f"{self.root}/{name}")
+        written = [int(n.split("=")[1]) for n in storage.list_names(self.spark, f"{self.root}/{name}", dirs=True) if n.startswith(f"{PART}=")]
+        for p in written:
+            folders[p] = [*folders.get(p, []), name]
+        if self.totals and written:
+            stored = self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{name}/{PART}={p}" for p in written])
+            self.totals(stored).withColumn(PART, self.part).write.partitionBy(PART).parquet(f"{self.root}/_totals/{name}")
         storage.write_text(self.spark, self._state_file(self._number + 1), json.dumps(folders))
+        self._folders, self._number = folders, self._number + 1
 
     def append(self, rows: DataFrame, parts=None) -> list[int]:
         """Store the rows that the table lacks; return the partitions of all given rows.
@@ -93,8 +118,13 @@ class PartitionedTable:
         if parts:
             folders = self.folders()
             full = [p for p in parts if len(folders.get(p, [])) >= self.compact_every]
-            new = rows.subtract(self.read(parts)) if any(p in folders for p in parts) else rows.distinct()
-            self._write(new.unionByName(self.read(full)) if full else new, full)
+            # One grouping drops repeats within the rows and those already stored.
+            known = rows.withColumn(STORED, F.lit(False))
+            if any(p in folders for p in parts):
+                known = known.unionByName(self.read(parts).withColumn(STORED, F.lit(True)))
+            merged = known.groupBy(*rows.columns).agg(F.max(STORED).alias(STORED))
+            kept = ~F.col(STORED) | self.part.isin(full) if full else ~F.col(STORED)
+            self._write(merged.where(kept).drop(STORED), full, rebalance=bool(full))
         return parts
 
     def replace(self, rows: DataFrame, parts) -> None:

@@ -7,15 +7,28 @@ deletes: jobs only add files and folders.
 
 from __future__ import annotations
 
+import os
+import re
 import time
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+#: One entry of a folder as the file system prints it; asking for each value takes a call per value.
+ENTRY = re.compile(r"path=([^\n]*?); isDirectory=(true|false);(?: length=(\d+);)?.*? modification_time=(\d+)", re.DOTALL)
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """The path class and settings of a Spark context; looking up a class by name takes a call per package."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    path_class, settings = _hadoop(spark.sparkContext)
+    p = path_class(path)
+    return p.getFileSystem(settings), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,24 +36,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_names(spark: SparkSession, path: str, dirs: bool | None = None) -> list[str]:
-    """Names of the entries of a folder (only folders / only files when ``dirs`` is set)."""
+def _entries(spark: SparkSession, path: str) -> list[tuple[str, bool, int, int]]:
+    """Name, whether it is a folder, length and modification time of each entry of a folder."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        if dirs is None or bool(st.isDirectory()) == dirs:
-            out.append(st.getPath().getName())
-    return sorted(out)
+    if p.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toUri().getScheme() == "file":
+        # The JVM starts a process per local file to learn its owner before it prints it.
+        with os.scandir(p.toUri().getPath()) as found:
+            return [(e.name, e.is_dir(), e.stat().st_size, e.stat().st_mtime_ns // 1_000_000) for e in found if not e.name.endswith(".crc")]
+    printed = spark.sparkContext._jvm.scala.runtime.ScalaRunTime.stringOf(fs.listStatus(p))
+    return [(name.rsplit("/", 1)[-1], folder == "true", int(length or 0), int(changed))
+            for name, folder, length, changed in ENTRY.findall(printed)]
+
+
+def list_names(spark: SparkSession, path: str, dirs: bool | None = None) -> list[str]:
+    """Names of the entries of a folder (only folders / only files when ``dirs`` is set)."""
+    return sorted(name for name, folder, _, _ in _entries(spark, path) if dirs is None or folder == dirs)
 
 
 def file_versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
     """Length and modification time of each file in a folder, by name."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return {}
-    return {st.getPath().getName(): [st.getLen(), st.getModificationTime()] for st in fs.listStatus(p) if st.isFile()}
+    return {name: [length, changed] for name, folder, length, changed in _entries(spark, path) if not folder}
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 
@@ -125,12 +126,34 @@ def test_quoted_text_keeps_its_column(spark, scratch):
     assert row.method == 'lab said "late, warm" here' and str(row.date_of_last_change) == "2020-01-01"
 
 
-def test_another_column_order_fails(spark, scratch):
+def test_files_are_read_by_column_name(spark, scratch):
+    """One file swaps two columns and has one more; another lacks a column that is not required."""
+    columns, values = HEADER.split(","), next(csv.reader([_line(site="0002")]))
+    order = [1, 0, *range(2, len(columns))]
+    swapped = [",".join(f'"{row[i]}"' for i in order) + more for row, more in ((columns, ",Extra"), (values, ",x"))]
+    short = [i for i, c in enumerate(columns) if c != "Latitude"]
+    third = next(csv.reader([_line(site="0003")]))
     _write(scratch, "hap_sample_1.csv", [HEADER, _line()])
-    swapped = HEADER.replace("State Code,County Code", "County Code,State Code")
-    _write(scratch, "hap_sample_2.csv", [swapped, _line()])
-    with pytest.raises(Exception, match="(?i)header"):
-        read_sample_files(spark, [os.path.join(scratch, f"hap_sample_{i}.csv") for i in (1, 2)]).collect()
+    _write(scratch, "hap_sample_2.csv", swapped)
+    _write(scratch, "hap_sample_3.csv", [",".join(f'"{row[i]}"' for i in short) for row in (columns, third)])
+    rows = read_sample_files(spark, [os.path.join(scratch, f"hap_sample_{i}.csv") for i in (1, 2, 3)]).orderBy("site_number").collect()
+    assert [(r.state_code, r.county_code, r.site_number, r.latitude, r.extra, r.source_file) for r in rows] == [
+        ("06", "037", "0001", 34.0, None, "hap_sample_1.csv"), ("06", "037", "0002", 34.0, "x", "hap_sample_2.csv"),
+        ("06", "037", "0003", None, None, "hap_sample_3.csv")]
+
+
+def test_totals_of_all_writes_add_up(spark, scratch):
+    """Appends, repeats and a compaction leave totals that equal those of the stored rows."""
+    def totals(rows):
+        return rows.groupBy("k", "yr").agg(F.count("*").alias("n"), F.sum("v").alias("v"))
+
+    table = PartitionedTable(spark, os.path.join(scratch, "s"), "k int, yr int, v int", F.col("yr"), compact_every=2, totals=totals)
+    assert table.read_totals().count() == 0
+    for batch in ([(1, 1, 5), (1, 1, 6)], [(1, 1, 6), (1, 1, 7)], [(1, 1, 7)], [(1, 1, 8), (2, 2, 1)], [(1, 1, 9)]):
+        table.append(spark.createDataFrame(batch, "k int, yr int, v int"))
+        summed = table.read_totals().groupBy("k", "yr").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
+        assert rows_equal(spark_rows(summed), spark_rows(totals(table.read())))
+    assert sorted((r.k, r.n, r.v) for r in summed.collect()) == [(1, 5, 35), (2, 1, 1)]
 
 
 def test_reference_headers_with_gaps_and_many_columns(spark, scratch):
