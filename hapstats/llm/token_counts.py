@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 FREQUENT = 16_384
 #: Distinct pre-tokens that a task counts, or a worker remembers, before it starts to forget.
-REMEMBERED = 262_144
+REMEMBERED = 524_288
 #: Longer pre-tokens are encoded each time, so that the tables stay small.
 LONGEST_REMEMBERED = 64
 #: Before a single space that separates two words.
@@ -75,6 +75,15 @@ def most_frequent(counts: Counter, size: int) -> Counter:
     return Counter(dict(sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:size]))
 
 
+def without_rare(counts: Counter, size: int) -> Counter:
+    """Forget the rarest entries until at most ``size`` are left."""
+    floor = 1
+    while len(counts) > size:
+        counts = Counter({p: n for p, n in counts.items() if n > floor})
+        floor *= 2
+    return counts
+
+
 def frequent_pre_tokens(docs: DataFrame, text: str, tokenizer: str) -> list[bytes]:
     """The most frequent pre-tokens of all documents, up to what the tasks forget on the way."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +92,7 @@ def frequent_pre_tokens(docs: DataFrame, text: str, tokenizer: str) -> list[byte
             for value in batch.column(0):
                 counts.update(cut(value.as_py()))
                 if len(counts) > REMEMBERED:
-                    counts = most_frequent(counts, REMEMBERED // 2)
+                    counts = without_rare(counts, REMEMBERED // 2)
         top = most_frequent(Counter({p: n for p, n in counts.items() if len(p) <= LONGEST_REMEMBERED}), FREQUENT)
         yield pa.RecordBatch.from_pydict({"piece": [list(top)], "n": [list(top.values())]}, schema=pa.schema(
             [("piece", pa.list_(pa.binary())), ("n", pa.list_(pa.int64()))]))
