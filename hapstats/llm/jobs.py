@@ -108,7 +108,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under models that never saw fold 1."""
     docs = read(spark, folder, "documents")
-    return language_model.score(docs, docs.filter(fold() != 1)).withColumn("held_out", fold() == 1)
+    scored = language_model.score(docs, docs.filter(fold() != 1))
+    return scored.select("doc_id", (fold() == 1).alias("held_out"), *scored.columns[1:])
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:

@@ -31,7 +31,7 @@ from hapstats.llm.lineage import cut
 from hapstats.llm.words import Words, ascii_lower, blocks, mix, word_table
 
 COMMON_WORDS = 500_000
-HELD_ROWS = 4_000_000
+HELD_ROWS = 2_000_000
 END_TOKEN = 1
 CONTEXT_BYTES = 4
 CONTEXTS = 500_000
@@ -225,8 +225,9 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                  .groupBy("is_word", "key").agg(F.sum("n").alias("n")))
     words = counts.filter("is_word").select("key", F.col("n").alias("seen"))
     total, distinct = (int(x or 0) for x in words.agg(F.sum("seen"), F.count("*")).first())
-    # Fewer than COMMON_WORDS words can each have that share of all tokens.
-    common = words.filter(F.col("seen") > total // COMMON_WORDS).toPandas().sort_values("key")
+    # Fewer than COMMON_WORDS words can each have that share of all tokens.  The end token always
+    # travels along: in a corpus of very long texts it is rare, but no text lists it as a word.
+    common = words.filter((F.col("seen") > total // COMMON_WORDS) | (F.col("key") == END_TOKEN)).toPandas().sort_values("key")
     contexts = cut(_contexts(counts.filter("NOT is_word").select("key", "n")))
     frequent = F.col("uses") > int(contexts.filter("level = 0").agg(F.sum("uses")).first()[0] or 0) // CONTEXTS
     trie = _trie(contexts.filter(frequent))

@@ -4,9 +4,10 @@ Three patterns find assigned passwords and tokens, access keys and long hex
 strings.  The credentials they find, labelled by pattern, train one probabilistic
 automaton per kind: their prefix tree is built over character classes, and states
 whose futures are statistically alike are merged, so that loops and fixed parts of
-a format emerge.  Every other token that looks like a credential is then scored by
-the likelihood of its characters under each automaton, and reported if it fits a
-format as well as nearly all training examples did.
+a format emerge.  Every other token with a digit and a letter is then scored by the
+likelihood of its characters under each automaton, and reported if it fits the format
+as well as nearly all credentials learned did.  In NAME=value the value is scored
+alone, too.
 
 Positions count code points.  A null text counts as empty.  Rows are kept one to one.
 """
@@ -31,18 +32,21 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]+")
 KEYWORDS = (b"passw", b"secret", b"token", b"api_key", b"apikey")
-#: Shortest credential, access key, hex string and candidate.
-SHORTEST = {"assign": 6, "access": 20, "hex": 24, LIKELY: 20}
+#: Shortest credential, access key and hex string that the patterns take.
+SHORTEST = {"assign": 6, "access": 20, "hex": 24}
+#: A token of this length can fit any format; a shorter one must be as long as a learned credential.
+ALWAYS_SCORED = 20
 SAMPLE_PER_KIND = 500
 LEARNED_CHARS = 128
 FLOOR = math.log(1e-4)
 
 
-def _token_chars() -> np.ndarray:
-    return np.array([bool(CANDIDATE.fullmatch(chr(b))) for b in range(128)] + [False] * 128)
+def _bytes_in(pattern: str) -> np.ndarray:
+    """Flag per byte value: is it an ASCII character that the pattern matches?"""
+    return np.array([bool(re.fullmatch(pattern, chr(b))) for b in range(128)] + [False] * 128)
 
 
-TOKEN_CHARS = _token_chars()
+TOKEN_CHARS, DIGITS, LETTERS = _bytes_in(CANDIDATE.pattern), _bytes_in("[0-9]"), _bytes_in("[A-Za-z]")
 
 
 def base_spans(text: str) -> list[tuple[int, int, str, str]]:
@@ -53,17 +57,21 @@ def base_spans(text: str) -> list[tuple[int, int, str, str]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
-def suspects(texts: pa.Array) -> list[int]:
-    """Numbers of the texts that can hold a secret: they have a keyword, or a long run of token characters."""
+def suspects(texts: pa.Array, shortest: int = SHORTEST["access"]) -> list[int]:
+    """Numbers of the texts that can hold a secret: they have a keyword, a long run of token characters,
+    or one of at least ``shortest`` with a digit and a letter."""
     data, offsets = as_bytes(texts)
     inside = np.concatenate([[False], TOKEN_CHARS[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    long = edges[0::2][edges[1::2] - edges[0::2] >= SHORTEST["access"]]
-    # A run over a border of two texts names the first; its true owner may be any text it touches.
-    ends = edges[1::2][edges[1::2] - edges[0::2] >= SHORTEST["access"]]
-    hit = np.zeros(len(texts), bool)
-    for a, b in zip(np.searchsorted(offsets, long, side="right") - 1, np.searchsorted(offsets, ends, side="left")):
-        hit[a:b] = True
+    begin, end = edges[0::2], edges[1::2]
+    digits, letters = (np.append(0, np.cumsum(is_kind[data])) for is_kind in (DIGITS, LETTERS))
+    mixed = (digits[end] > digits[begin]) & (letters[end] > letters[begin]) & (end - begin >= shortest)
+    run = mixed | (end - begin >= SHORTEST["access"])
+    # A run over a border of two texts may belong to any text it touches.
+    touched = np.zeros(len(texts) + 1, np.int64)
+    np.add.at(touched, np.searchsorted(offsets, begin[run], side="right") - 1, 1)
+    np.add.at(touched, np.searchsorted(offsets, end[run], side="left"), -1)
+    hit = np.cumsum(touched[:-1]) > 0
     lower = ascii_lower()[data].tobytes()
     for word in KEYWORDS:
         at = lower.find(word)
@@ -89,6 +97,7 @@ class Automaton:
     ends: list[int] = field(default_factory=lambda: [0])
     next: list[dict[str, list[int]]] = field(default_factory=lambda: [{}])
     lowest: float = 0.0
+    shortest: int = 1
 
     def add(self, symbols: str) -> None:
         at = 0
@@ -157,43 +166,63 @@ class Automaton:
         """Mean log-probability per character; an unknown step costs the floor."""
         at, total = 0, 0.0
         for s in map(char_class, text):
-            step = self.next[at].get(s) if at is not None else None
+            step = self.next[at].get(s)
             total += math.log(step[1] / self.visits[at]) if step else FLOOR
             at = step[0] if step else at
         return total / max(1, len(text))
 
+    def fits(self, text: str) -> bool:
+        """Is the text long enough, and as likely as nearly all credentials learned?"""
+        return len(text) >= self.shortest and self.likelihood(text) >= self.lowest
+
 
 def infer(credentials: list[str]) -> Automaton:
-    """The automaton of one kind of credential, with the likelihood that 95 % of them reach."""
-    grammar = Automaton()
+    """The automaton of one kind of credential, with the least length and the likelihood that 95 % of them reach."""
+    grammar = Automaton(shortest=min(ALWAYS_SCORED, *map(len, credentials)))
     for c in credentials:
-        grammar.add("".join(map(char_class, c[:LEARNED_CHARS])))
+        grammar.add("".join(map(char_class, c)))
     grammar.merge_states()
     grammar.lowest = float(np.quantile([grammar.likelihood(c) for c in credentials], 0.05))
     return grammar
 
 
+def likely_start(token: str, grammars: dict[str, Automaton]) -> int | None:
+    """Where in a token the credential starts: at its beginning, or after an inner equals sign, as in NAME=value."""
+    for at in (0, *(m.end() for m in re.finditer("=(?!=|$)", token))):
+        part = token[at:]
+        if re.search("[0-9]", part) and re.search("[A-Za-z]", part) and any(g.fits(part) for g in grammars.values()):
+            return at
+    return None
+
+
 def all_spans(text: str, grammars: dict[str, Automaton]) -> list[tuple[int, int, str]]:
     """Base spans, and further tokens that fit an inferred format."""
     base = [(a, b, kind) for a, b, kind, _ in base_spans(text)]
-    more = []
+    more, covered, passed = [], 0, 0
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
-        if (b - a >= SHORTEST[LIKELY] and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-                and not any(x < b and a < y for x, y, _ in base)
-                and any(g.likelihood(m[0]) >= g.lowest for g in grammars.values())):
-            more.append((a, b, LIKELY))
+        # Both lists are in order: ``covered`` is where the base spans before this token's end reach.
+        while passed < len(base) and base[passed][0] < b:
+            covered = max(covered, base[passed][1])
+            passed += 1
+        start = likely_start(m[0], grammars) if covered <= a else None
+        if start is not None:
+            more.append((a + start, b, LIKELY))
     return sorted(base + more, key=lambda x: (x[0], (*KINDS, LIKELY).index(x[2])))
 
 
 def train(docs: DataFrame, per_kind: int = SAMPLE_PER_KIND) -> dict[str, Automaton]:
-    """Automata fitted on at most ``per_kind`` distinct credentials of each kind, those that hash lowest."""
+    """Automata fitted on at most ``per_kind`` distinct credentials of each kind, those that hash lowest.
+
+    Credentials of more than ``LEARNED_CHARS`` characters are no part of this sample; they
+    are found like all others.
+    """
     @F.arrow_udf("array<struct<kind:string,credential:string>>")
     def labelled(texts: pa.Array) -> pa.Array:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         for a, b in blocks(texts):
             for i in suspects(texts.slice(a, b - a)):
-                out[a + i] = [{"kind": k, "credential": c[:LEARNED_CHARS]} for _, _, k, c in base_spans(texts[a + i].as_py() or "")]
+                out[a + i] = [{"kind": k, "credential": c} for _, _, k, c in base_spans(texts[a + i].as_py() or "") if len(c) <= LEARNED_CHARS]
         return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("credential", pa.string())])))
 
     found = docs.select(F.explode(labelled.asNondeterministic()("text")).alias("c")).select("c.*").distinct()
@@ -206,12 +235,13 @@ def train(docs: DataFrame, per_kind: int = SAMPLE_PER_KIND) -> dict[str, Automat
 def find_secrets(docs: DataFrame, grammars: dict[str, Automaton], text: str = "text") -> DataFrame:
     """Every document with all its columns in ``row``, and its ``secrets``: start, end and kind of each span."""
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
+    shortest = min((g.shortest for g in grammars.values()), default=SHORTEST["access"])
 
     @F.arrow_udf("array<struct<start:bigint,end:bigint,kind:string>>")
     def scan(texts: pa.Array) -> pa.Array:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         for a, b in blocks(texts):
-            for i in suspects(texts.slice(a, b - a)):
+            for i in suspects(texts.slice(a, b - a), shortest):
                 out[a + i] = [{"start": x, "end": y, "kind": k} for x, y, k in all_spans(texts[a + i].as_py() or "", grammars)]
         return pa.array(out, kind)
 

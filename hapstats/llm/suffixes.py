@@ -7,8 +7,10 @@ of at least ``MIN_WORDS`` words holds one whose seed lies inside it.  The anchor
 whose seed occurs once are dropped.  The others are sorted by the seed and the words
 after it, and again by the seed and the words before it.  Suffixes that share a
 number of words are then next to each other, which gives the longest match on each
-side, and the longest one with an earlier place.  Overlapping matches of a document
-form one passage, and overlapping matches with earlier places its removable parts.
+side, and the longest one with an earlier place.  The matches on both sides of a seed
+make a repeated run, which counts if it has at least ``MIN_WORDS`` words.  Overlapping
+runs of a document form one passage, and overlapping runs with earlier places its
+removable parts.
 
 The sort is a range partitioning over the words and their place, so a passage that
 a third of all documents share is spread over many tasks.  Sorted rows are compared
@@ -213,15 +215,28 @@ def parts(spans: list[tuple[int, int]], earlier: list[tuple[int, int]]) -> list[
     return out
 
 
+def spans_of(starts: np.ndarray, ahead: np.ndarray, levels: np.ndarray) -> list[tuple[int, int]]:
+    """Repeated runs around the anchors of a document.
+
+    Each anchor has a level ahead and one behind: 1 for the seed and 1 more for each
+    word shared on that side.  A run shorter than a passage does not count, so that
+    short repeats that stand side by side never add up to one.
+    """
+    order = np.lexsort((ahead, starts))
+    at, shared = starts[order].reshape(-1, 2)[:, 0], levels[order].reshape(-1, 2) - 1
+    long = (shared >= 0).all(axis=1) & (shared.sum(axis=1) >= REACH)
+    return list(zip((at - shared[:, 0])[long].tolist(), (at + SEED_WORDS + shared[:, 1])[long].tolist()))
+
+
 def _part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, found = batch.column("doc_id"), batch.column("spans")
+        ids, found = batch.column("doc_id"), batch.column("levels")
         ends = np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False)).tolist()
-        begin, end, earlier_begin, earlier_end = (x.to_pylist() for x in found.flatten().flatten())
+        start, ahead, any_other, earlier = (x.to_numpy(zero_copy_only=False) for x in found.flatten().flatten())
         rows = []
         for i, (a, b) in enumerate(zip([0, *ends], ends)):
-            earlier = [x for x in zip(earlier_begin[a:b], earlier_end[a:b]) if x[0] is not None]
-            rows += [(i, *part) for part in parts(list(zip(begin[a:b], end[a:b])), earlier)]
+            runs = (spans_of(start[a:b], ahead[a:b], level[a:b]) for level in (any_other, earlier))
+            rows += [(i, *part) for part in parts(*runs)]
         at, begins, stops, removable = zip(*rows) if rows else ([], [], [], [])
         yield pa.RecordBatch.from_arrays(
             [ids.take(pa.array(at, pa.int64())), pa.array(begins, pa.int32()), pa.array(stops, pa.int32()), pa.array(removable, pa.bool_())],
@@ -253,17 +268,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         return F.size(F.filter(places, lambda x: x.isNotNull() & (x < own) if earlier else x.isNotNull()))
 
     around = shared("left", "to_first"), shared("right", "to_last")
-    levels = (matches.join(F.broadcast(_beyond(matches)), "stretch")
-              .select("doc_id", "start", "ahead", F.greatest("any", *[count(x, False) for x in around]).alias("any"),
-                      F.greatest("earlier", *[count(x, True) for x in around]).alias("earlier")))
-
-    def span(level: str) -> list[Column]:
-        """The seed and the shared words on one side of it; null without a match."""
-        begin = F.when(F.col("ahead"), F.col("start")).otherwise(F.col("start") - F.col(level) + 1)
-        end = F.col("start") + SEED_WORDS + F.when(F.col("ahead"), F.col(level) - 1).otherwise(0)
-        return [F.when(F.col(level) > 0, x) for x in (begin, end)]
-
-    names = ("begin", "end", "earlier_begin", "earlier_end")
-    spans = F.struct(*[c.alias(name) for name, c in zip(names, span("any") + span("earlier"))])
-    return (levels.filter("any > 0").groupBy("doc_id").agg(F.collect_list(spans).alias("spans"))
+    level = F.struct("start", "ahead", F.greatest("any", *[count(x, False) for x in around]).alias("any"),
+                     F.greatest("earlier", *[count(x, True) for x in around]).alias("earlier"))
+    return (matches.join(F.broadcast(_beyond(matches)), "stretch")
+            .groupBy("doc_id").agg(F.collect_list(level).alias("levels"))
             .mapInArrow(_part_rows, f"doc_id {kind}, begin_word int, end_word int, removable boolean"))

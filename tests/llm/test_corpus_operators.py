@@ -187,7 +187,18 @@ def test_repeats_around_a_very_common_passage_are_whole(spark, docs_of):
     assert sorted((r.doc_id, r.begin_word, r.end_word, r.removable) for r in rows) == [(i, 1, 56, i >= 300) for i in range(600)]
 
 
-def test_word_model_equals_plain_counts(odd):
+def test_short_repeats_side_by_side_are_no_passage(docs_of):
+    """Two repeats of 48 words, each shared with another document, stand next to each other."""
+    first, second = ([prose(48, 200 + 100 * k + i).split() for i in range(20)] for k in (0, 1))
+    texts = [[*a, *b] for a, b in zip(first, second)]
+    texts += [[f"x{i}", *a, f"y{i}"] for i, a in enumerate(first)] + [[f"v{i}", *b, f"w{i}"] for i, b in enumerate(second)]
+    assert suffixes.repeated_passages(docs_of([" ".join(t) for t in texts])).count() == 0
+
+
+@pytest.mark.parametrize("sent", [language_model.COMMON_WORDS, 1])
+def test_word_model_equals_plain_counts(odd, monkeypatch, sent):
+    # However few words travel with the tasks, the end of a text and the rarer words count as well.
+    monkeypatch.setattr(language_model, "COMMON_WORDS", sent)
     training = odd.filter("doc_id % 3 != 1")
     seen = Counter()
     for r in training.collect():
