@@ -160,9 +160,9 @@ def daily_all(clean: DataFrame) -> DataFrame:
     return daily_values(day_totals(supported)).select(*DAILY_COLUMNS)
 
 
-def concentration_ug() -> F.Column:
-    """Daily mean in ug/m3 from its raw unit; unknown units and missing factors give NULL."""
-    avg, unit = F.col("avg"), F.col("raw_units")
+def concentration_ug(value: str = "avg") -> F.Column:
+    """A daily value in ug/m3 from its raw unit; unknown units and missing factors give NULL."""
+    avg, unit = F.col(value), F.col("raw_units")
     ppbc = F.try_divide(avg * F.col("MW"), F.col("carbonCount") * F.lit(MOLAR_VOLUME_25C))
     return (
         F.when(unit.isin(*UG_UNITS), avg)

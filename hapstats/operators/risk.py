@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hapstats.constants import TOXICITY_OVERRIDES
@@ -161,3 +161,37 @@ def pollutant_hazard_index(annual_risk: DataFrame) -> DataFrame:
     return pollutants.groupBy("aqs_sitecode", "yr").agg(
         F.sum("hazard").alias("hazardIndex"), F.count("hazard").alias("countParams"),
         (F.count("*") - F.count("hazard")).alias("countMissing"))
+
+
+def annual_risk_with_agency_means(reconciled: DataFrame, factors: DataFrame) -> DataFrame:
+    """Annual risk per instrument from its own annual mean, or from the agency's where the samples give none.
+
+    ``reconciled`` has both means side by side (``own_avg``, ``agency_avg``).
+    """
+    best = (
+        reconciled.withColumns({"best_avg": F.coalesce("own_avg", "agency_avg"),
+                                "source": F.when(F.col("own_avg").isNotNull(), "samples").otherwise("agency")})
+        .where(F.col("best_avg").isNotNull())
+        .select("aqs_sitecode", "parameter_code", "parameter", "poc", "yr", "source", F.col("best_avg").alias("yr_avg"))
+    )
+    return annual_risk(best, factors).select(
+        *best.columns[:-1], F.col("yr_avg").alias("best_avg"), "cancer_URE", "hazard_ug", "cancerRisk", "hazard")
+
+
+def site_national_standing(annual_risk: DataFrame) -> DataFrame:
+    """Where each site's cancer risk stands among all sites that measured the pollutant in that year.
+
+    Several methods of one site count once, by their mean.  Ranks come from counts per
+    distinct value, which are few after rounding compared with the rows behind them.
+    """
+    site = (annual_risk.where(F.col("cancerRisk") > 0).groupBy("aqs_sitecode", "parameter", "yr")
+            .agg(F.avg("cancerRisk").alias("siteRisk")).withColumn("value", F.round("siteRisk", 9)))
+    group = ["parameter", "yr"]
+    national = site.groupBy(*group).agg(F.count("*").alias("sites"), F.percentile("siteRisk", 0.5).alias("medianRisk"))
+    before = Window.partitionBy(*group).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    places = site.groupBy(*group, "value").agg(F.count("*").alias("same")).withColumn(
+        "lower", F.coalesce(F.sum("same").over(before), F.lit(0).cast("long")))
+    others = F.col("sites") - 1
+    return site.join(places, [*group, "value"]).join(national, group).select(
+        "aqs_sitecode", *group, "siteRisk", "sites", (F.col("sites") - F.col("lower") - F.col("same") + 1).alias("national_rank"),
+        F.when(others > 0, 100 * F.col("lower") / others).alias("pct_lower"), (F.col("siteRisk") / F.col("medianRisk")).alias("times_median"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hapstats.constants import DEFAULT_YEAR
-from hapstats.operators import daily, quality, risk, rollup, sites, summaries
+from hapstats.operators import daily, nondetects, quality, risk, rollup, sites, spans, summaries, trends
 from hapstats.plans import serving
 from hapstats.plans.chain import ToxicsChain
 from hapstats.sinks.tables import publish_run, read_published
@@ -143,6 +143,35 @@ def site_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.site_trend_slopes(_chain(spark, data_dir).trend_data)
 
 
+def unbroken_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.unbroken_trend_series(_chain(spark, data_dir).trend_data)
+
+
+def trend_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.trend_significance(_chain(spark, data_dir).trend_data)
+
+
+def annual_means_with_nondetects(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = _chain(spark, data_dir)
+    return nondetects.annual_means_with_nondetects(chain.annual_method, chain.daily_tidy, chain.ppbc_converter)
+
+
+def site_national_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.site_national_standing(_chain(spark, data_dir).annual_risk)
+
+
+def annual_risk_with_agency_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.annual_risk_with_agency_means(annual_mean_reconciliation(spark, data_dir), _chain(spark, data_dir).parameter_risk)
+
+
+def risk_stats_by_year_span(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Publish one summary per carcinogen and year in ``out_dir``, then answer every span of years from these."""
+    chain = _chain(spark, data_dir)
+    publish_run(spark, out_dir, {"risk_summaries": spans.yearly_summaries(chain.annual_risk), "year_list": chain.year_list})
+    years = [r.yr for r in read_published(spark, out_dir, "year_list").collect()]
+    return spans.stats_by_span(read_published(spark, out_dir, "risk_summaries"), years)
+
+
 def pollutant_hazard_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.pollutant_hazard_index(_chain(spark, data_dir).annual_risk)
 

@@ -76,7 +76,7 @@ def test_annual_files_keep_text_and_allow_any_column_order(spark, tmp_path):
 
 
 def test_trend_view_draws_the_points_of_the_trend_chart(spark, sf0_01_dir):
-    view = jobs.published_trend_view(spark, sf0_01_dir, pollutant="Benzene", methods=())
+    view = jobs.published_trend_view(spark, sf0_01_dir, pollutant="Chromium PM2.5 LC", methods=())
     columns = ["aqs_sitecode", "method_code", "yr", "cancerRisk", "MDL_type", "highlight"]
     drawn = spark_rows(view.where("drawn").select(columns))
-    assert drawn and rows_equal(drawn, spark_rows(jobs.trend_chart(spark, sf0_01_dir, pollutant="Benzene")))
+    assert drawn and rows_equal(drawn, spark_rows(jobs.trend_chart(spark, sf0_01_dir, pollutant="Chromium PM2.5 LC")))
