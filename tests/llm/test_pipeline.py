@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from hapstats.llm import packing
 from tests.llm.conftest import prose
 
 
@@ -14,6 +15,8 @@ def test_stages_take_effect(spark, docs_of, scratch):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, scratch).collect()
     assert sorted({d for b in packed for d in b.doc_ids}) == list(range(30))
+    texts = b"".join(bytes(b.tokens) for b in packed).split(packing.END)
+    assert sorted(texts) == sorted([b"", *(t.encode() for t in good)])
 
 
 def test_all_stages_but_the_last_keep_the_columns(spark, odd, scratch):
