@@ -178,14 +178,19 @@ def annual_risk_with_agency_means(reconciled: DataFrame, factors: DataFrame) ->
         *best.columns[:-1], F.col("yr_avg").alias("best_avg"), "cancer_URE", "hazard_ug", "cancerRisk", "hazard")
 
 
+def site_risk(annual_risk: DataFrame) -> DataFrame:
+    """Positive cancer risk per site, pollutant and year; several methods count once, by their mean."""
+    return (annual_risk.where(F.col("cancerRisk") > 0).groupBy("aqs_sitecode", "parameter", "yr")
+            .agg(F.avg("cancerRisk").alias("siteRisk")))
+
+
 def site_national_standing(annual_risk: DataFrame) -> DataFrame:
     """Where each site's cancer risk stands among all sites that measured the pollutant in that year.
 
-    Several methods of one site count once, by their mean.  Ranks come from counts per
-    distinct value, which are few after rounding compared with the rows behind them.
+    Ranks come from counts per distinct value, which are few after rounding compared with
+    the rows behind them.
     """
-    site = (annual_risk.where(F.col("cancerRisk") > 0).groupBy("aqs_sitecode", "parameter", "yr")
-            .agg(F.avg("cancerRisk").alias("siteRisk")).withColumn("value", F.round("siteRisk", 9)))
+    site = site_risk(annual_risk).withColumn("value", F.round("siteRisk", 9))
     group = ["parameter", "yr"]
     national = site.groupBy(*group).agg(F.count("*").alias("sites"), F.percentile("siteRisk", 0.5).alias("medianRisk"))
     before = Window.partitionBy(*group).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hapstats.constants import DEFAULT_YEAR
-from hapstats.operators import daily, nondetects, quality, risk, rollup, sites, spans, summaries, trends
+from hapstats.operators import daily, neighbors, nondetects, pollutant_sets, quality, ranks, risk, rollup, sites, spans, summaries, trends
 from hapstats.plans import serving
 from hapstats.plans.chain import ToxicsChain
 from hapstats.sinks.tables import publish_run, read_published
+from hapstats.sources.tables import site_code
 
 
 def _chain(spark: SparkSession, data_dir: str) -> ToxicsChain:
@@ -172,6 +173,33 @@ def risk_stats_by_year_span(spark: SparkSession, data_dir: str, out_dir: str) ->
     return spans.stats_by_span(read_published(spark, out_dir, "risk_summaries"), years)
 
 
+def nearest_site_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain = _chain(spark, data_dir)
+    places = [t.select(site_code().alias("aqs_sitecode"), "latitude", "longitude") for t in (chain.tables.monitor_sites, chain.tables.air_samples)]
+    return neighbors.nearest_site_comparison(chain.annual_risk, neighbors.site_positions(*places))
+
+
+def comparable_pollutant_sets(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """For every set of up to five carcinogens, how many sites measured all of them in a year."""
+    chain = _chain(spark, data_dir).for_year(year)
+    carcinogens = chain.parameter_factors.where("carcinogen = 1").select("parameter")
+    return pollutant_sets.comparable_sets(chain.annual_risk.where(F.col("yr") == int(year)).join(carcinogens, "parameter", "left_semi"))
+
+
+def concentration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles and 95th percentile of all daily concentrations of a pollutant."""
+    shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+    return ranks.exact_quantiles(_chain(spark, data_dir).daily_tidy, ["parameter_code", "parameter"], "concentration", shares)
+
+
+def national_risk_positions(spark: SparkSession, data_dir: str, page_rows: int = 10) -> DataFrame:
+    """All annual risk rows from the greatest cancer risk down, with position and page."""
+    columns = ["aqs_sitecode", "parameter_code", "parameter", "method_code", "yr"]
+    rows = _chain(spark, data_dir).annual_risk.select(*columns, "cancerRisk")
+    placed = ranks.with_positions(rows, [F.desc_nulls_last(F.round("cancerRisk", 9)), *map(F.col, columns)])
+    return placed.withColumn("page", F.ceil(F.col("position") / page_rows))
+
+
 def pollutant_hazard_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.pollutant_hazard_index(_chain(spark, data_dir).annual_risk)
 
