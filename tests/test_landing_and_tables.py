@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from hapstats.plans.ingest import CleanSampleTable, IncrementalSampleIngest, ing
 from hapstats.plans.refresh import AnnualRiskIncrementalRefresh
 from hapstats.sinks.tables import PartitionedTable, publish_run, read_published
 from hapstats.sources.landing import (
+    SAMPLE_TEXT,
+    SAMPLE_TYPES,
     clean_name,
     list_sample_files,
     read_reference_csv,
@@ -281,3 +284,17 @@ def test_clean_sample_stream_restarts_without_repeats(spark, scratch):
     expected = clean_samples(df)
     assert rows_equal(spark_rows(stored.select(*expected.columns)), spark_rows(expected))
     assert daily_all(clean_samples(df)).count() == 8
+
+
+def test_every_file_may_have_its_own_columns(spark, scratch):
+    """Files in four column orders, one without the optional position, one header-only; values are made up."""
+    columns = [*SAMPLE_TEXT, *SAMPLE_TYPES]
+    for i in range(4):
+        held = [c for c in columns if i != 2 or c != "latitude"]
+        held = held[i:] + held[:i]
+        value = {c: f"{c} {i}" for c in SAMPLE_TEXT} | {"poc": str(i), "latitude": "1.5", "date_local": "2019-01-02", "state_code": "01", "county_code": '"a, b"'}
+        lines = [",".join(held)] + [",".join(value.get(c, "") for c in held)] * (i != 3)
+        (Path(scratch) / f"sample {i}+ü%20.csv").write_text("\n".join(lines) + "\n")
+    rows = sorted(read_sample_files(spark, list_sample_files(spark, scratch)).collect(), key=lambda r: r.poc)
+    assert [(r.poc, r.state_code, r.county_code, r.parameter, r.latitude, str(r.date_local), r.longitude) for r in rows] == [
+        (i, "01", "a, b", f"parameter {i}", None if i == 2 else 1.5, "2019-01-02", None) for i in range(3)]
