@@ -5,8 +5,9 @@ size, and an item's sketch is its lowest shingle hashes, as many as its
 partition needs: an item of which ``threshold`` is contained can miss only the
 remaining share of its shingles, so a sketch one larger than that share always
 has a hash in the document.  A long document is thus searched by looking up its
-own hashes among the sketches, however short the item.  Candidates are then
-verified by exact containment of all their shingles.
+own hashes among the sketches, however short the item.  A partition also says how many
+shingles a document needs to hold any of its items, which prunes long items for short
+documents.  Candidates are then verified by exact containment of all their shingles.
 
 Words are runs of letters and digits without regard to case.  Items of fewer than
 five words are matched as a whole; null and wordless items match nothing.  The
@@ -51,18 +52,17 @@ class ItemIndex:
             for i in np.flatnonzero(np.minimum(words, SHINGLE_WORDS) == length):
                 a, b = np.searchsorted(text[at], [i, i + 1])
                 self.shingles[i] = np.unique(runs[a:b])
-        sketch = [(h, i) for i, s in enumerate(self.shingles) for h in s[:self._sketch_size(len(s))]]
+        #: Largest set of each item's size partition, the next power of two.
+        largest = [1 << max(0, len(s) - 1).bit_length() for s in self.shingles]
+        sketch = [(h, i) for i, s in enumerate(self.shingles) for h in s[:int((1 - threshold) * largest[i] + 1e-9) + 1]]
         sketch.sort()
         self.hashes = np.array([h for h, _ in sketch], np.uint64)
         self.items = np.array([i for _, i in sketch], np.int64)
+        #: Shingles that a document needs for the smallest set of the partition.
+        self.needs = np.array([threshold * (largest[i] // 2 + 1) - 1e-9 for i in self.items], np.float64)
         self.seen = np.zeros(1 << 16, bool)
         self.seen[self.hashes >> np.uint64(48)] = True
 
-    def _sketch_size(self, shingles: int) -> int:
-        """Hashes that an item's size partition (up to the next power of two) keeps."""
-        largest = 1 << max(0, shingles - 1).bit_length()
-        return int((1 - self.threshold) * largest + 1e-9) + 1
-
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """Items contained in each text, with the share of their shingles found there."""
         w = _table(texts)
@@ -71,12 +71,14 @@ class ItemIndex:
         runs = [w.runs(length) for length in self.lengths]
         candidates = set()
         for at, hashes in runs:
+            held_by = np.bincount(text[at], minlength=w.texts)
             near = np.flatnonzero(self.seen[hashes >> np.uint64(48)])
             first = np.searchsorted(self.hashes, hashes[near], side="left")
             last = np.searchsorted(self.hashes, hashes[near], side="right")
             for k in np.flatnonzero(last > first):
                 t = int(text[at[near[k]]])
-                candidates.update((t, int(i)) for i in self.items[first[k]:last[k]])
+                sketches = slice(first[k], last[k])
+                candidates.update((t, int(i)) for i in self.items[sketches][self.needs[sketches] <= held_by[t]])
         held: dict[int, np.ndarray] = {}
         for t, i in sorted(candidates):
             if t not in held:

@@ -5,7 +5,8 @@ fingerprint is cut into segments that form a ring.  If two fingerprints differ
 in at most d bits, then from some segment on every chain of l consecutive
 segments differs in at most l * d / segments bits.  The first few segments of
 that chain must therefore be equal, which gives the lookup keys, and the growing
-chain prunes candidates before the full comparison.
+chain prunes candidates before the full comparison.  More fingerprints are cut into
+more segments: that makes the keys longer, so that few fingerprints share one by chance.
 
 Keys shared by many fingerprints (a large family of near copies) are never
 paired up.  Fingerprints at distance two or less have a common point at distance
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from hapstats.llm.components import connected_components
 from hapstats.llm.lineage import cut
 
-SEGMENTS = 7
+#: Fewest and most segments of the ring.  With two bits, keys have 27 and 30 bits.
+SEGMENTS = 7, 31
 PAIRED_KEY_SIZE = 64
 SEED = 42
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -70,6 +72,17 @@ def _ring(segments: int) -> list[int]:
     return [((1 << (b - a)) - 1) << a for a, b in zip(at, at[1:])]
 
 
+def _equal(segments: int, max_bits: int) -> int:
+    """Segments at the start of a chain whose budget is below one bit."""
+    return -(-segments // max_bits) - 1
+
+
+def segments_for(fingerprints: int, max_bits: int) -> int:
+    """Fewest segments whose keys can take more values than there are fingerprints, or the most."""
+    fewest, most = SEGMENTS
+    return next((n for n in range(fewest, most, 2) if 1 << (64 * _equal(n, max_bits) // n) > fingerprints), most)
+
+
 def _chain(ring: list[int], start: int, length: int) -> Column:
     return F.lit(_signed(sum(ring[(start + i) % len(ring)] for i in range(length)))).cast("long")
 
@@ -81,14 +94,18 @@ def _keys(prints: DataFrame, ring: list[int], equal: int) -> DataFrame:
     return prints.select("fingerprint", F.explode(starts).alias("k")).select("fingerprint", "k.*")
 
 
-def _within_budget(ring: list[int], equal: int, max_bits: int) -> Column:
-    """Do the differences of fingerprints x and y keep to the budget of every longer chain?"""
+def _within_budget(ring: list[int], max_bits: int) -> Column:
+    """Do the differences of fingerprints x and y keep to the budget of every longer chain?
+
+    Differences add up along a chain, so the longest chain of each budget stands for the shorter ones.
+    """
     differ = F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))
     kept = F.lit(False)
     for start in range(len(ring)):
         chain = F.col("start") == start
-        for length in range(equal + 1, len(ring) + 1):
-            chain &= F.bit_count(differ.bitwiseAND(_chain(ring, start, length))) <= length * max_bits // len(ring)
+        for bits in range(1, max_bits + 1):
+            longest = min(len(ring), _equal((bits + 1) * len(ring), max_bits))
+            chain &= F.bit_count(differ.bitwiseAND(_chain(ring, start, longest))) <= bits
         kept |= chain
     return kept
 
@@ -103,19 +120,21 @@ def _meeting_points(family: DataFrame) -> DataFrame:
     return points.join(least, "point").filter("fingerprint != least").select("fingerprint", "least")
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links that join all distinct fingerprints within ``max_bits`` of each other, directly or through others."""
+def fingerprint_links(prints: DataFrame, max_bits: int = 2, segments: int | None = None) -> DataFrame:
+    """Links that join all distinct fingerprints within ``max_bits`` of each other, directly or through others.
+
+    The number of ``segments`` follows the number of fingerprints if it is not given.
+    """
     if not 1 <= max_bits <= 2:
         raise ValueError("max_bits is 1 or 2")
-    ring = _ring(SEGMENTS)
-    equal = -(-SEGMENTS // max_bits) - 1
-    keys = _keys(prints, ring, equal)
+    ring = _ring(segments or segments_for(prints.count(), max_bits))
+    keys = _keys(prints, ring, _equal(len(ring), max_bits))
     sizes = (keys.groupBy("start", "key")
              .agg(F.count("*").alias("n"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)").alias("varying")).filter("n > 1"))
     shared = cut(keys.join(sizes, ["start", "key"]))
     few = shared.filter(F.col("n") <= PAIRED_KEY_SIZE).select("start", "key", "fingerprint")
     pairs = (few.alias("x").join(few.alias("y"), ["start", "key"])
-             .filter("x.fingerprint < y.fingerprint").filter(_within_budget(ring, equal, max_bits))
+             .filter("x.fingerprint < y.fingerprint").filter(_within_budget(ring, max_bits))
              .select(F.col("x.fingerprint").alias("a"), F.col("y.fingerprint").alias("b")))
     family = shared.filter(F.col("n") > PAIRED_KEY_SIZE).groupBy("fingerprint").agg(F.expr("bit_or(varying)").alias("varying"))
     return pairs.union(_meeting_points(family))

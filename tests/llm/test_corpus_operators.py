@@ -54,9 +54,27 @@ def test_fingerprint_links_reach_all_pairs_within_two_bits(spark):
     start = 0x7FFFFFFF00000000
     prints |= {start, start ^ 3, start ^ 3 ^ 12, start ^ (7 << 50), 0, 1 << 62}
     df = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
-    found = [(r.a, r.b) for r in simhash.fingerprint_links(df).collect()]
     near = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 2]
-    assert groups(found, prints) == groups(near, prints)
+    for segments in (None, 15, 31):
+        found = [(r.a, r.b) for r in simhash.fingerprint_links(df, segments=segments).collect()]
+        assert groups(found, prints) == groups(near, prints)
+
+
+def test_every_near_pair_alone_is_linked_at_any_number_of_segments(spark):
+    # Pairs far from all others, so that each link must come from the pair's own keys.
+    rng = np.random.default_rng(1)
+    firsts = [int(x) for x in rng.integers(0, 2**63, 300)]
+    pairs = {(a, a ^ (1 << int(i))) if i == j else (a, a ^ (1 << int(i)) ^ (1 << int(j))) for a, (i, j) in zip(firsts, rng.integers(0, 63, (300, 2)))}
+    df = spark.createDataFrame([(x,) for pair in pairs for x in pair], "fingerprint long")
+    for segments in (7, 19, 31):
+        found = {(r.a, r.b) for r in simhash.fingerprint_links(df, segments=segments).collect()}
+        assert found == {tuple(sorted(pair)) for pair in pairs}
+
+
+def test_keys_grow_with_the_number_of_fingerprints():
+    sizes = [simhash.segments_for(n, 2) for n in (0, 10**6, 2**28, 2**29, 2**40)]
+    assert sizes[0] == sizes[1] == 7 and sizes == sorted(sizes) and sizes[2] > 7 and sizes[-1] == 31
+    assert simhash.segments_for(2**40, 1) == 7
 
 
 def test_near_duplicates_name_the_smallest_id(odd):
@@ -137,7 +155,7 @@ def test_leaks_go_from_documents_without_id(spark, docs_of):
 def test_containment_equals_brute_force(spark, docs_of):
     words = prose(400, 7).split()
     items = [" ".join(words[i:i + 20 + i % 30]) for i in range(0, 300, 10)]
-    texts = [" ".join(words[i:i + 60]) for i in range(0, 340, 7)]
+    texts = [" ".join(words[i:i + 10 + i % 51]) for i in range(0, 340, 3)]
     docs, table = docs_of(texts), spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
 
     def shingles(text):
