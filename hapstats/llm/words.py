@@ -1,6 +1,6 @@
 """Columnar word tables: every word of a block of texts with a 64-bit hash, by whole-array arithmetic.
 
-Texts are cut into blocks of about a megabyte.  A block's bytes are hashed with
+Texts are cut into blocks of about 256 kB, which keeps the arrays in the processor's cache.  A block's bytes are hashed with
 a running polynomial modulo 2**64, so that the hash of any word, line or run of
 words is one subtraction and one multiplication, whatever its length.  Words
 are runs of bytes that are no separators; by default these are the blank and
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 WORDS_BASE = 0xD6E8FEB86659FD93
 RUN_BASE = 0xA0761D6478BD642F
