@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame
 
 
@@ -24,3 +26,17 @@ def reuse(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir"))
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and store it in the checkpoint folder, for steps that build on each other in a loop.
+
+    A local session without a checkpoint folder gets a temporary one; on a cluster the
+    setting is required, because executors cannot see each other's local folders.
+    """
+    sc = df.sparkSession.sparkContext
+    if checkpoint_dir(df) is None:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hapstats-ckpt-"))
+    return reuse(df)

@@ -14,7 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hapstats.constants import DEFAULT_YEAR
-from hapstats.operators import daily, neighbors, nondetects, pollutant_sets, quality, ranks, risk, rollup, sites, spans, summaries, trends
+from hapstats.operators import (
+    daily,
+    estimates,
+    neighbors,
+    nondetects,
+    pollutant_sets,
+    quality,
+    ranks,
+    risk,
+    rollup,
+    sites,
+    spans,
+    summaries,
+    trends,
+)
 from hapstats.plans import serving
 from hapstats.plans.chain import ToxicsChain
 from hapstats.sinks.tables import publish_run, read_published
@@ -161,6 +175,11 @@ def site_national_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.site_national_standing(_chain(spark, data_dir).annual_risk)
 
 
+def unmeasured_risk_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated cancer risk of the pollutants that a site did not measure in a year."""
+    return estimates.unmeasured_risks(risk.site_risk(_chain(spark, data_dir).annual_risk))
+
+
 def annual_risk_with_agency_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.annual_risk_with_agency_means(annual_mean_reconciliation(spark, data_dir), _chain(spark, data_dir).parameter_risk)
 
