@@ -1,9 +1,9 @@
 """From raw samples to daily values in micrograms per cubic meter.
 
 Plan shape: one Parquet scan (filters on source_file and sample_duration pushed
-down, 13 columns read), one shuffle for the exact de-duplication, one shuffle for
-the totals of monitor-days.  Both aggregates run map-side first, so a hot key (a busy site, a repeated file)
-is collapsed inside each task before it is shuffled.
+down, 13 columns read) and one shuffle, by measurement series.  The exact
+de-duplication, the monitor-days, quarters and years all group within a series, so
+none of them moves the samples again.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from hapstats.constants import (
     UG_UNITS,
 )
 from hapstats.functions.nulls import flag, strict_avg, strict_sum
+from hapstats.functions.partitioning import partitioned_by_size
 from hapstats.sources import storage
 from hapstats.sources.tables import site_code
 
@@ -33,6 +34,9 @@ CLEAN_COLUMNS = (
     "sample_frequency", "method_type", "sample_measurement",
 )
 
+# Keys of a measurement series, part of every later grouping up to the annual means.
+SERIES_KEYS = ("aqs_sitecode", "parameter_code", "parameter", "method_code")
+
 # Keys of a daily value: one monitor (site, pollutant, POC, method, unit, duration) and day.
 DAILY_KEYS = (
     "aqs_sitecode", "parameter_code", "parameter", "poc", "date_local", "sample_duration",
@@ -56,13 +60,10 @@ def clean_samples(air_samples: DataFrame) -> DataFrame:
     """Distinct 13-column sample rows with a measurement, from sample files only.
 
     NULL measurements are removed before the distinct (same result, smaller shuffle).
+    The rows come out partitioned by series, and later groupings keep them there.
     """
-    return (
-        routed_samples(air_samples)
-        .where(F.col("sample_measurement").isNotNull())
-        .select(*CLEAN_COLUMNS)
-        .distinct()
-    )
+    rows = routed_samples(air_samples).where(F.col("sample_measurement").isNotNull()).select(*CLEAN_COLUMNS)
+    return partitioned_by_size(rows, SERIES_KEYS, air_samples).distinct()
 
 
 def _substituted() -> F.Column:
