@@ -34,6 +34,7 @@ def shuffles(df) -> int:
 @pytest.mark.parametrize("query, most", [
     ("annual_method", 1),
     ("annual_means_with_nondetects", 4),
+    ("annual_risk_with_agency_means", 7),
 ])
 def test_samples_stay_where_their_deduplication_put_them(spark, one_row_tables, query, most):
     assert shuffles(getattr(jobs, query)(spark, one_row_tables)) <= most
