@@ -241,16 +241,13 @@ def annual_mean_release_diff(spark: SparkSession, data_dir: str, release: str =
     chain = _chain(spark, data_dir)
     samples = chain.tables.air_samples
     early = F.col("loaded_at") < F.lit(release).cast("timestamp_ntz")
-    keys = list(rollup.METHOD_YEAR_KEYS)
-
-    def with_year(df: DataFrame) -> DataFrame:
-        return df.withColumn("yr", F.year("date_local"))
-
-    touched = with_year(daily.routed_samples(samples.where(~early))).select(*keys).distinct()
+    year = F.year("date_local")
+    touched = daily.routed_samples(samples.where(~early)).groupBy(*daily.SERIES_KEYS).agg(F.collect_set(year).alias("years"))
 
     def means(rows: DataFrame) -> DataFrame:
-        clean = with_year(daily.clean_samples(rows)).join(touched, keys, "left_semi").select(*daily.CLEAN_COLUMNS)
-        return ToxicsChain(chain.tables).use("clean_samples", clean).annual_method
+        # Joined by the series alone, the samples stay where their de-duplication put them.
+        clean = daily.clean_samples(rows).join(touched, list(daily.SERIES_KEYS)).where(F.array_contains("years", year))
+        return ToxicsChain(chain.tables).use("clean_samples", clean.select(*daily.CLEAN_COLUMNS)).annual_method
 
     return rollup.changed_annual_means(means(samples.where(early)), means(samples))
 
