@@ -36,6 +36,7 @@ def shuffles(df) -> int:
     ("annual_means_with_nondetects", 4),
     ("annual_risk_with_agency_means", 7),
     ("annual_mean_release_diff", 6),
+    ("monitor_year_completeness", 4),
 ])
 def test_samples_stay_where_their_deduplication_put_them(spark, one_row_tables, query, most):
     assert shuffles(getattr(jobs, query)(spark, one_row_tables)) <= most
