@@ -42,7 +42,7 @@ def test_samples_stay_where_their_deduplication_put_them(spark, one_row_tables,
     assert shuffles(getattr(jobs, query)(spark, one_row_tables)) <= most
 
 
-@pytest.mark.parametrize("query", ["clean_samples"])
+@pytest.mark.parametrize("query", ["clean_samples", "daily_24h"])
 def test_partitions_of_samples_follow_the_size_of_the_input(spark, one_row_tables, monkeypatch, query):
     few = getattr(jobs, query)(spark, one_row_tables).rdd.getNumPartitions()
     monkeypatch.setattr(partitioning, "PARTITION_BYTES", 10)
