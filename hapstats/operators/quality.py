@@ -1,19 +1,18 @@
 """Data-quality jobs: latest revision of each sample, and quarantine of dropped rows.
 
-Both avoid per-key windows: a key or a group of copies may hold a large share of
-all rows, so the winner of each group is chosen with a ``min``-of-struct
-aggregate that Spark combines map-side before the shuffle.
+The latest revision is chosen with a ``min``-of-struct aggregate that Spark combines
+map-side before the shuffle.  The quarantine keeps all columns of its rows, so it
+shuffles them once and finds the copies where they are.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hapstats.constants import CONVERTED_UNITS, PPBC_UNIT, SUPPORTED_DURATIONS
-from hapstats.operators.daily import CLEAN_COLUMNS, from_sample_file
+from hapstats.functions.partitioning import partitioned_by_size
+from hapstats.operators.daily import CLEAN_COLUMNS, SERIES_KEYS, from_sample_file
 from hapstats.sources.tables import site_code
 
 REVISION_KEY = (
@@ -88,18 +87,13 @@ QUARANTINE_REASONS = (
 )
 
 
-def _null_safe_equal(left: DataFrame, right: DataFrame, columns) -> F.Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def sample_quarantine(air_samples: DataFrame, converter: DataFrame) -> DataFrame:
     """Raw sample rows the chain drops or cannot convert, with the first failing reason.
 
     Of each group of rows equal on the clean-sample columns, the earliest arrival
     (then smallest file name, then the other columns) is kept and the others are
-    duplicates.  Groups are
-    resolved by an aggregate joined back on the group key, which adaptive
-    execution can split when one group is very large.
+    duplicates.  Copies belong to one measurement series, by which the rows are
+    shuffled once, in partitions that follow the size of the input.
     """
     source_cols = air_samples.columns
     routed = from_sample_file()
@@ -113,17 +107,8 @@ def sample_quarantine(air_samples: DataFrame, converter: DataFrame) -> DataFrame
     # the clean columns, and the remaining columns order them (missing values first).
     rank = F.struct("loaded_at", "source_file", "date_of_last_change", "qualifier", "method",
                     "latitude", "longitude", "state_code", "county_code", "_rid")
-    keepers = (
-        rows.where(F.col("_clean"))
-        .groupBy(*CLEAN_COLUMNS)
-        .agg(F.min(rank).alias("_keep"), F.count("*").alias("_n"))
-        # Only groups with repeats hold duplicates, a few percent of all.
-        .where("_n > 1").drop("_n")
-    )
-    k = keepers.alias("k")
-    r = rows.alias("r")
-    cond = _null_safe_equal(r, k, CLEAN_COLUMNS) & F.col("r._clean")
-    joined = r.join(k, cond, "left").select("r.*", F.col("k._keep").alias("_keep"))
+    copies = Window.partitionBy("_clean", *CLEAN_COLUMNS)
+    joined = partitioned_by_size(rows, SERIES_KEYS, air_samples).withColumn("_keep", F.when(F.col("_clean"), F.min(rank).over(copies)))
     conv = converter.select(
         "parameter", "parameter_code",
         (F.col("MW").isNotNull() & F.coalesce(F.col("carbonCount") != 0, F.lit(False)))

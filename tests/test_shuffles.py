@@ -10,6 +10,7 @@ from hapstats.sources.tables import REQUIRED_COLUMNS
 
 TYPES = {
     "poc": "int", "date_local": "date", "detection_limit": "double", "sample_measurement": "double", "loaded_at": "timestamp_ntz",
+    "date_of_last_change": "date",
     "mg_m3": "double", "x1_mg_m3": "double", "MW": "double", "carbonCount": "int", "year": "int", "arithmetic_mean": "double",
     "valid_day_count": "int", "required_day_count": "int",
 }
@@ -20,7 +21,7 @@ def one_row_tables(spark, tmp_path_factory) -> str:
     """A folder of landed tables with one made-up row each."""
     folder = str(tmp_path_factory.mktemp("tables"))
     for table, columns in REQUIRED_COLUMNS.items():
-        columns = [*columns, "loaded_at"] if table == "air_samples" else columns
+        columns = [*columns, "loaded_at", "date_of_last_change", "qualifier", "method", "latitude", "longitude"] if table == "air_samples" else columns
         values = {"date": "DATE'2019-01-01'", "timestamp_ntz": "TIMESTAMP_NTZ'2021-01-01 00:00:00'", None: "'sample'"}
         text = {"sample_duration": "'24 HOUR'"}
         spark.range(1).selectExpr(*[f"{text.get(c) or values.get(TYPES.get(c), f'CAST(1 AS {TYPES.get(c)})')} AS {c}" for c in columns]).write.parquet(f"{folder}/{table}.parquet")
@@ -37,6 +38,7 @@ def shuffles(df) -> int:
     ("annual_risk_with_agency_means", 7),
     ("annual_mean_release_diff", 6),
     ("monitor_year_completeness", 4),
+    ("sample_quarantine", 1),
 ])
 def test_samples_stay_where_their_deduplication_put_them(spark, one_row_tables, query, most):
     assert shuffles(getattr(jobs, query)(spark, one_row_tables)) <= most
