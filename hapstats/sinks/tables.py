@@ -124,7 +124,8 @@ class PartitionedTable:
                 known = known.unionByName(self.read(parts).withColumn(STORED, F.lit(True)))
             merged = known.groupBy(*rows.columns).agg(F.max(STORED).alias(STORED))
             kept = ~F.col(STORED) | self.part.isin(full) if full else ~F.col(STORED)
-            self._write(merged.where(kept).drop(STORED), full, rebalance=bool(full))
+            # Every task writes a file per partition that it has rows of: worth a shuffle once these are many.
+            self._write(merged.where(kept).drop(STORED), full, rebalance=bool(full) or len(parts) > self.compact_every)
         return parts
 
     def replace(self, rows: DataFrame, parts) -> None:

@@ -298,3 +298,10 @@ def test_every_file_may_have_its_own_columns(spark, scratch):
     rows = sorted(read_sample_files(spark, list_sample_files(spark, scratch)).collect(), key=lambda r: r.poc)
     assert [(r.poc, r.state_code, r.county_code, r.parameter, r.latitude, str(r.date_local), r.longitude) for r in rows] == [
         (i, "01", "a, b", f"parameter {i}", None if i == 2 else 1.5, "2019-01-02", None) for i in range(3)]
+
+
+def test_an_append_to_many_partitions_writes_few_files(spark, tmp_path):
+    table = PartitionedTable(spark, f"{tmp_path}/t", "k bigint", (F.col("k") % 20).cast("int"))
+    table.append(spark.range(4000).repartition(8, "id").withColumnRenamed("id", "k"))
+    assert table.read().count() == 4000
+    assert len(table.read().inputFiles()) == 20
