@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from hapstats.functions import partitioning
-from hapstats.plans import jobs
-from hapstats.sources.tables import REQUIRED_COLUMNS
+from hapstats.plans import jobs, refresh
+from hapstats.sinks.tables import read_published
+from hapstats.sources.tables import REQUIRED_COLUMNS, Tables, load_tables
 
 TYPES = {
     "poc": "int", "date_local": "date", "detection_limit": "double", "sample_measurement": "double", "loaded_at": "timestamp_ntz",
@@ -49,3 +50,14 @@ def test_partitions_of_samples_follow_the_size_of_the_input(spark, one_row_table
     few = getattr(jobs, query)(spark, one_row_tables).rdd.getNumPartitions()
     monkeypatch.setattr(partitioning, "PARTITION_BYTES", 10)
     assert getattr(jobs, query)(spark, one_row_tables).rdd.getNumPartitions() > 2 * few
+
+
+def test_refresh_groups_stored_samples_in_partitions_of_bounded_size(spark, one_row_tables, tmp_path, monkeypatch):
+    landed = load_tables(spark, one_row_tables)
+    tables = {name: landed[name] for name in refresh.REFRESH_INPUTS}
+    sites = tables["air_samples"].drop("site_number").crossJoin(spark.range(40).selectExpr("CAST(id AS string) AS site_number"))
+    sites.coalesce(1).write.parquet(f"{tmp_path}/samples")
+    tables["air_samples"] = spark.read.parquet(f"{tmp_path}/samples")
+    monkeypatch.setattr(partitioning, "PARTITION_BYTES", 1000)
+    refresh._publish(spark, Tables(tables), f"{tmp_path}/out", names=("clean_samples", "daily_all"))
+    assert len(read_published(spark, f"{tmp_path}/out", "daily_all").inputFiles()) > 4
