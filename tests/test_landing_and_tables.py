@@ -10,7 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hapstats.operators.daily import clean_samples, daily_all
+from hapstats.operators.daily import added_totals, clean_samples, daily_all
+from hapstats.plans import refresh
 from hapstats.plans.ingest import CleanSampleTable, IncrementalSampleIngest, ingest_sample_files
 from hapstats.plans.refresh import AnnualRiskIncrementalRefresh
 from hapstats.sinks.tables import PartitionedTable, publish_run, read_published
@@ -255,6 +256,37 @@ def test_incremental_annual_risk_lets_a_year_enter_and_leave(spark, scratch):
     assert [(r.yr, round(r.cancerRisk, 6)) for r in out] == [(2018, round(2.0 * 7.8, 6))]
 
 
+def _stored(df, folder):
+    """The rows read from a file, so that Spark knows their size."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def test_incremental_annual_risk_works_out_touched_series_only(spark, scratch, monkeypatch):
+    job = AnnualRiskIncrementalRefresh(spark, _reference_dir(spark, os.path.join(scratch, "ref")), os.path.join(scratch, "risk"))
+    rows = _eight_hour_days(2019)
+    other = [(*r[:2], "0777", *r[3:]) for r in rows]
+    job.process(spark.createDataFrame(rows + other, SAMPLE_SCHEMA))
+    added = []
+    monkeypatch.setattr(refresh, "added_totals", lambda totals: added.append(totals.select("aqs_sitecode").distinct().count()) or added_totals(totals))
+    # A fourth slot breaks one day, and with it the year, of the other site.
+    late = _stored(spark.createDataFrame([other[0][:7] + ("23:00",) + other[0][8:]], SAMPLE_SCHEMA), os.path.join(scratch, "late"))
+    job.process(late)
+    job.process(late)
+    assert added == [1, 1]
+    assert [r.aqs_sitecode for r in job.read().collect()] == ["".join(rows[0][:3])]
+
+
+def test_small_append_compares_only_stored_rows_that_it_may_repeat(spark, scratch):
+    table = PartitionedTable(spark, os.path.join(scratch, "table"), "a int, b string", F.lit(1))
+    table.append(spark.createDataFrame([(i, None if i % 2 else "x") for i in range(50)], "a int, b string"))
+    delivery = _stored(spark.createDataFrame([(3, None), (4, "x"), (4, "y"), (99, None)], "a int, b string"), os.path.join(scratch, "delivery"))
+    assert sorted(r.a for r in table._possible_repeats(delivery, [1], []).collect()) == [3, 4]
+    assert table._possible_repeats(delivery, [1], [1]).count() == 50
+    table.append(delivery)
+    assert table.read().count() == 52
+
+
 def test_daily_values_revise_when_late_samples_arrive(spark, scratch):
     store = DailyValueStore(spark, os.path.join(scratch, "daily"))
     first = spark.createDataFrame(_eight_hour_days(2019, 1, 3), SAMPLE_SCHEMA)
