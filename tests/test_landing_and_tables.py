@@ -22,6 +22,7 @@ from hapstats.sources.landing import (
     list_sample_files,
     read_reference_csv,
     read_sample_files,
+    read_sample_folder,
 )
 from hapstats.sources.tables import MissingColumnsError
 from hapstats.streaming.samples import DailyValueStore, start_clean_sample_stream
@@ -328,10 +329,25 @@ def test_every_file_may_have_its_own_columns(spark, scratch):
         lines = [",".join(held)] + [",".join(value.get(c, "") for c in held)] * (i != 3)
         (Path(scratch) / f"sample {i}+ü%20.csv").write_text("\n".join(lines) + "\n")
     rows = sorted(read_sample_files(spark, list_sample_files(spark, scratch)).collect(), key=lambda r: r.poc)
+    assert rows == sorted(read_sample_folder(spark, scratch).collect(), key=lambda r: r.poc)
     assert [(r.poc, r.state_code, r.county_code, r.parameter, r.latitude, str(r.date_local), r.longitude) for r in rows] == [
         (i, "01", "a, b", f"parameter {i}", None if i == 2 else 1.5, "2019-01-02", None) for i in range(3)]
 
 
+def test_a_folder_of_many_files_is_listed_once(spark, scratch):
+    for i in range(40):
+        _write(scratch, f"hap_sample_{i}.csv", [HEADER, _line(site=f"{i:04d}")])
+    _write(scratch, "annual_sample_x.csv", [HEADER, _line(site="0099")])
+    spark.sparkContext.setJobGroup("listing", "")
+    samples = read_sample_folder(spark, scratch)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+    assert sorted(r.site_number for r in samples.collect()) == [f"{i:04d}" for i in range(40)]
+    # A file without a header and a folder in the folder add nothing.
+    _write(scratch, "hap_sample_blank.csv", ["", _line(site="0098")])
+    _write(os.path.join(scratch, "year=2019"), "hap_sample_old.csv", [HEADER, _line(site="0097")])
+    assert sorted(r.site_number for r in read_sample_folder(spark, scratch).collect()) == [f"{i:04d}" for i in range(40)]
+
+
 def test_an_append_to_many_partitions_writes_few_files(spark, tmp_path):
     table = PartitionedTable(spark, f"{tmp_path}/t", "k bigint", (F.col("k") % 20).cast("int"))
     table.append(spark.range(4000).repartition(8, "id").withColumnRenamed("id", "k"))
