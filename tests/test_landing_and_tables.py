@@ -348,6 +348,14 @@ def test_a_folder_of_many_files_is_listed_once(spark, scratch):
     assert sorted(r.site_number for r in read_sample_folder(spark, scratch).collect()) == [f"{i:04d}" for i in range(40)]
 
 
+def test_rows_are_not_shuffled_to_find_their_columns(spark, scratch):
+    _write(scratch, "hap_sample_a.csv", [HEADER, _line()])
+    _write(scratch, "hap_sample_b.csv", [f"Extra,{HEADER}", f"x,{_line()}"])
+    samples = read_sample_folder(spark, scratch)
+    assert "hashpartitioning" not in samples._jdf.queryExecution().executedPlan().toString()
+    assert [(r.site_number, r.poc) for r in samples.collect()] == [("0001", 1)] * 2
+
+
 def test_an_append_to_many_partitions_writes_few_files(spark, tmp_path):
     table = PartitionedTable(spark, f"{tmp_path}/t", "k bigint", (F.col("k") % 20).cast("int"))
     table.append(spark.range(4000).repartition(8, "id").withColumnRenamed("id", "k"))
