@@ -18,9 +18,12 @@ the stream checkpoint only records which files were consumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hapstats.operators.daily import DAILY_COLUMNS, daily_all
+from hapstats.constants import SUBDAILY_RULES
+from hapstats.functions.partitioning import SLOT, gathered
+from hapstats.operators.daily import DAILY_COLUMNS, DAILY_KEYS, daily_24h, daily_all, daily_subdaily
 from hapstats.plans.ingest import CleanSampleTable, sample_month
 from hapstats.sinks.tables import PartitionedTable
 
@@ -63,7 +66,11 @@ class DailyValueStore:
         """Store a batch and republish the daily values of the months it touches."""
         months = self.samples.add(raw)
         if months:
-            self.daily.replace(daily_all(self.samples.read(months)), months)
+            # Stored samples are distinct and lie in files by month: only sub-daily ones have to meet.
+            clean = self.samples.read(months)
+            subdaily = clean.where(F.col("sample_duration").isin(list(SUBDAILY_RULES)))
+            days = daily_subdaily(gathered(subdaily, sample_month(), len(months), DAILY_KEYS), SLOT)
+            self.daily.replace(daily_24h(clean).unionByName(days), months, in_place=True)
         return months
 
     def read(self) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hapstats.functions import partitioning
 from hapstats.plans import jobs, refresh
 from hapstats.sinks.tables import read_published
 from hapstats.sources.tables import REQUIRED_COLUMNS, Tables, load_tables
+from hapstats.streaming.samples import DailyValueStore
 
 TYPES = {
     "poc": "int", "date_local": "date", "detection_limit": "double", "sample_measurement": "double", "loaded_at": "timestamp_ntz",
@@ -61,3 +63,14 @@ def test_refresh_groups_stored_samples_in_partitions_of_bounded_size(spark, one_
     monkeypatch.setattr(partitioning, "PARTITION_BYTES", 1000)
     refresh._publish(spark, Tables(tables), f"{tmp_path}/out", names=("clean_samples", "daily_all"))
     assert len(read_published(spark, f"{tmp_path}/out", "daily_all").inputFiles()) > 4
+
+
+@pytest.mark.parametrize("table, add", [(DailyValueStore, "add")])
+def test_maintained_tables_shuffle_once_per_write(spark, one_row_tables, tmp_path, monkeypatch, table, add):
+    counts, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **options: counts.append(shuffles(self._df)) or write(self, *args, **options))
+    raw = spark.read.parquet(f"{one_row_tables}/air_samples.parquet")
+    maintained = table(spark, f"{tmp_path}/table")
+    for _ in range(2):
+        getattr(maintained, add)(raw)
+    assert set(counts) == {1} and maintained.read().count() == 1
