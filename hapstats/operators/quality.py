@@ -1,8 +1,8 @@
 """Data-quality jobs: latest revision of each sample, and quarantine of dropped rows.
 
-The latest revision is chosen with a ``min``-of-struct aggregate that Spark combines
-map-side before the shuffle.  The quarantine keeps all columns of its rows, so it
-shuffles them once and finds the copies where they are.
+The latest revision is the first of its key's versions in one sort.  The quarantine
+keeps all columns of its rows, so it shuffles them once and finds the copies where they
+are.
 """
 
 from __future__ import annotations
@@ -30,33 +30,25 @@ def _micros_since_epoch(ts: F.Column) -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def _revision_rank() -> F.Column:
-    """Struct whose minimum is the version to keep.
+def _revision_order() -> list[F.Column]:
+    """Columns whose order puts the version to keep first.
 
     Latest change date, then latest arrival, then greatest measurement and limit
     (missing values lowest), then smallest pollutant name and unit.
     """
     m, dl = F.col("sample_measurement"), F.col("detection_limit")
-    return F.struct(
-        (-F.unix_date("date_of_last_change")).alias("r1"),
-        (-_micros_since_epoch(F.col("loaded_at"))).alias("r2"),
-        m.isNull().alias("r3"), (-m).alias("r4"),
-        dl.isNull().alias("r5"), (-dl).alias("r6"),
-        F.col("parameter").alias("r7"), F.col("units_of_measure").alias("r8"),
-        F.col("detection_limit").alias("v_dl"), m.alias("v_m"),
-        F.col("date_of_last_change").alias("v_dc"), F.col("loaded_at").alias("v_la"),
-    )
+    return [-F.unix_date("date_of_last_change"), -_micros_since_epoch(F.col("loaded_at")),
+            m.isNull(), -m, dl.isNull(), -dl, F.col("parameter"), F.col("units_of_measure")]
 
 
-def latest_revisions(samples: DataFrame) -> DataFrame:
-    """One row per sample key: its latest reported version (see :func:`_revision_rank`)."""
-    best = samples.groupBy(*REVISION_KEY).agg(F.min(_revision_rank()).alias("b"))
-    return best.select(
-        *REVISION_KEY,
-        F.col("b.r7").alias("parameter"), F.col("b.r8").alias("units_of_measure"),
-        F.col("b.v_dl").alias("detection_limit"), F.col("b.v_m").alias("sample_measurement"),
-        F.col("b.v_dc").alias("date_of_last_change"), F.col("b.v_la").alias("loaded_at"),
-    )
+def latest_revisions(samples: DataFrame, *within: str) -> DataFrame:
+    """One row per sample key: its latest reported version (see :func:`_revision_order`).
+
+    ``within`` are columns that a key's versions share and are shuffled by already.  Sorting
+    by the key's hash first compares numbers instead of the key's texts.
+    """
+    versions = Window.partitionBy(F.xxhash64(*REVISION_KEY), *within, *REVISION_KEY).orderBy(*_revision_order())
+    return samples.withColumn("_version", F.row_number().over(versions)).where("_version = 1").select(*REVISION_COLUMNS)
 
 
 def revision_rows(air_samples: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hapstats.functions.partitioning import SLOT, gathered
 from hapstats.operators import quality
 from hapstats.plans.ingest import sample_month
 from hapstats.sinks.tables import PartitionedTable
@@ -33,7 +34,8 @@ class RevisionTable:
         incoming = quality.revision_rows(air_samples)
         months = self.table.parts_of(incoming)
         if months:
-            self.table.replace(quality.latest_revisions(self.table.read(months).unionByName(incoming)), months)
+            versions = gathered(self.table.read(months).unionByName(incoming), sample_month(), len(months), quality.REVISION_KEY)
+            self.table.replace(quality.latest_revisions(versions, SLOT), months, in_place=True)
         return months
 
     def read(self) -> DataFrame:

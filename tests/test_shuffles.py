@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from hapstats.functions import partitioning
 from hapstats.plans import jobs, refresh
+from hapstats.plans.merge import RevisionTable
 from hapstats.sinks.tables import read_published
 from hapstats.sources.tables import REQUIRED_COLUMNS, Tables, load_tables
 from hapstats.streaming.samples import DailyValueStore
@@ -65,7 +66,7 @@ def test_refresh_groups_stored_samples_in_partitions_of_bounded_size(spark, one_
     assert len(read_published(spark, f"{tmp_path}/out", "daily_all").inputFiles()) > 4
 
 
-@pytest.mark.parametrize("table, add", [(DailyValueStore, "add")])
+@pytest.mark.parametrize("table, add", [(RevisionTable, "upsert"), (DailyValueStore, "add")])
 def test_maintained_tables_shuffle_once_per_write(spark, one_row_tables, tmp_path, monkeypatch, table, add):
     counts, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **options: counts.append(shuffles(self._df)) or write(self, *args, **options))
